@@ -106,6 +106,4 @@ def stage_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     ])
 
 
-def edge_list_graph_from(edges: DataFrame) -> DataFrame:
-    """Graph size from an edge list alone."""
-    return graph.edge_list_graph(edges)
+
