@@ -243,30 +243,37 @@ def _layout(spark: SparkSession, feed_dir: str, job: str) -> Layout:
     return Layout.under(feed_workspace(spark, feed_dir, job))
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """The result checkpointed, so it stays readable after a rerun replaces the stored tables."""
+    return df.checkpoint(eager=True)
+
+
 def star_schema_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build and store the star schema of the feed; stored row counts."""
-    return build_star_schema(read_feed(spark, feed_dir), _layout(spark, feed_dir, "star_schema_build"))
+    return _settled(build_star_schema(read_feed(spark, feed_dir), _layout(spark, feed_dir, "star_schema_build")))
 
 
 def warehouse_counts_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build the warehouse, then count the stored tables."""
     layout = _layout(spark, feed_dir, "warehouse_counts")
     build_star_schema(read_feed(spark, feed_dir), layout).collect()
-    return warehouse_counts(spark, layout)
+    return _settled(warehouse_counts(spark, layout))
 
 
 def dim_csv_export_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Export the stop and route dimensions as CSV; rows written."""
     feed = read_feed(spark, feed_dir, ("stops", "routes"))
     layout = _layout(spark, feed_dir, "dim_csv_export")
-    return export_dimensions(dimensions.dim_stops(feed["stops"]), dimensions.dim_routes(feed["routes"]), layout)
+    return _settled(
+        export_dimensions(dimensions.dim_stops(feed["stops"]), dimensions.dim_routes(feed["routes"]), layout)
+    )
 
 
 def crowding_risk_report_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build the warehouse, then score, store and report route crowding risk."""
     layout = _layout(spark, feed_dir, "crowding_risk_report")
     build_star_schema(read_feed(spark, feed_dir), layout).collect()
-    return crowding_risk_report(spark, layout).risk
+    return _settled(crowding_risk_report(spark, layout).risk)
 
 
 def eta_graph_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -275,26 +282,26 @@ def eta_graph_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     build_star_schema(read_feed(spark, feed_dir), layout).collect()
     report = eta_graph_build(spark, layout)
     report.demo.collect()
-    return report.summary
+    return _settled(report.summary)
 
 
 def full_feed_refresh_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Run every job on the feed in order; stage row counts."""
-    return full_feed_refresh(spark, feed_dir, _layout(spark, feed_dir, "full_feed_refresh"))
+    return _settled(full_feed_refresh(spark, feed_dir, _layout(spark, feed_dir, "full_feed_refresh")))
 
 
 def dashboard_metrics_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Refresh the feed's outputs, then compute the dashboard figures from the exports."""
     layout = _layout(spark, feed_dir, "dashboard_metrics")
     full_feed_refresh(spark, feed_dir, layout).collect()
-    return dashboard_metrics(spark, layout)
+    return _settled(dashboard_metrics(spark, layout))
 
 
 def exports_reload_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Refresh the feed's outputs, then reload and check the four dashboard exports."""
     layout = _layout(spark, feed_dir, "exports_reload")
     full_feed_refresh(spark, feed_dir, layout).collect()
-    return exports_reload(spark, layout)
+    return _settled(exports_reload(spark, layout))
 
 
 def edge_list_graph_query(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -303,7 +310,7 @@ def edge_list_graph_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     build_star_schema(read_feed(spark, feed_dir), layout).collect()
     eta_graph_build(spark, layout)
     edges = exports.read_export(spark, layout.export(EDGE_TABLE), GRAPH_EDGES)
-    return graph.edge_list_graph(edges)
+    return _settled(graph.edge_list_graph(edges))
 
 
 def fact_stop_times_stream_query(spark: SparkSession, feed_dir: str) -> DataFrame:
