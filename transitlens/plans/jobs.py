@@ -224,13 +224,10 @@ def exports_reload(spark: SparkSession, layout: Layout) -> DataFrame:
         RISK_TABLE: spark.read.parquet(warehouse.table_path(layout.warehouse, RISK_TABLE)),
         EDGE_TABLE: spark.read.parquet(warehouse.table_path(layout.warehouse, EDGE_TABLE)),
     }
-    parts = []
-    for name, df in files.items():
-        check = exports.same_rows(df, sources[name])
-        parts.append(
-            df.agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), "rows", check.select("same").scalar().alias("same"))
-        )
+    parts = [
+        exports.same_rows(df, sources[name]).select(F.lit(name).alias("table_name"), "rows", "same")
+        for name, df in files.items()
+    ]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -58,13 +58,21 @@ def read_export(spark: SparkSession, path: str, columns: tuple[tuple[str, str],
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One row, column ``same``: whether the two frames hold equal rows as multisets.
+    """One row: ``rows`` in ``left`` and ``same``, whether both frames hold equal rows as multisets.
 
-    Distributed: rows are compared with ``exceptAll`` in both directions, which
-    shuffles by the full row and keeps multiplicities.
+    Distributed in one shuffle: each row is tagged +1 (left) or -1 (right) and
+    grouped by the full row; the frames are equal when every group sums to 0.
+    Grouping treats nulls as equal, as a multiset comparison should.
     """
     cols = left.columns
-    r = right.select(*cols)
-    extra = left.exceptAll(r).select(F.count(F.lit(1))).scalar()
-    lacking = r.exceptAll(left).select(F.count(F.lit(1))).scalar()
-    return left.sparkSession.range(1).select(((extra == 0) & (lacking == 0)).alias("same"))
+    tagged = left.select(*cols, F.lit(1).alias("_side")).unionByName(
+        right.select(*cols, F.lit(-1).alias("_side"))
+    )
+    return (
+        tagged.groupBy(*cols)
+        .agg(F.sum("_side").alias("_balance"), F.count_if(F.col("_side") == 1).alias("_left"))
+        .agg(
+            F.coalesce(F.sum("_left"), F.lit(0)).alias("rows"),
+            (F.count_if(F.col("_balance") != 0) == 0).alias("same"),
+        )
+    )
