@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.functions.neighbours import HOT_GROUP_ROWS, neighbour_in_group
 from transitlens.functions.ranking import exact_median, global_row_number
 from transitlens.functions.service_time import service_day
 
@@ -85,26 +86,30 @@ def peak_stop_times(fact: DataFrame, trips: DataFrame, routes: DataFrame,
     )
 
 
-def _headways(peak: DataFrame, group: Sequence[str]) -> DataFrame:
-    order = Window.partitionBy(*group).orderBy("arrival_sec", "trip_id")
-    with_prev = peak.withColumn("prev_arrival", F.lag("arrival_sec").over(order))
+def _headways(peak: DataFrame, group: Sequence[str], hot_rows: int) -> DataFrame:
+    with_prev = neighbour_in_group(
+        peak, group, [F.col("arrival_sec").asc(), F.col("trip_id").asc()],
+        {"arrival_sec": "prev_arrival"}, found="__tl_has_prev", direction="previous", min_hot_rows=hot_rows,
+    )
     return with_prev.where(F.col("prev_arrival").isNotNull()).withColumn(
         "headway_min", (F.col("arrival_sec") - F.col("prev_arrival")) / F.lit(60.0)
     )
 
 
-def headways(peak: DataFrame) -> DataFrame:
+def headways(peak: DataFrame, *, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Minutes since the route's previous peak arrival at the same stop.
 
     Both peak windows form one series per (route, stop); arrivals are ordered by
     seconds, ties by trip. The first arrival of a series has no headway and is
-    dropped; zero headways are kept.
+    dropped; zero headways are kept. A series above ``hot_rows`` rows is split
+    across tasks (see :mod:`transitlens.functions.neighbours`).
     """
-    return _headways(peak, ("route_id", "stop_id")).select(*HEADWAY_COLUMNS)
+    return _headways(peak, ("route_id", "stop_id"), hot_rows).select(*HEADWAY_COLUMNS)
 
 
 def headways_split(peak: DataFrame,
-                   windows: Sequence[tuple[str, int, int]] = DEFAULT_PEAK_WINDOWS) -> DataFrame:
+                   windows: Sequence[tuple[str, int, int]] = DEFAULT_PEAK_WINDOWS,
+                   *, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Headways measured within each peak window and service day separately.
 
     ``service_day`` is the day offset of the arrival, so a call at 31:00:00 is a
@@ -113,7 +118,7 @@ def headways_split(peak: DataFrame,
     tagged = peak.withColumn("peak_window", peak_window_name(F.col("hour_of_day"), windows))
     tagged = tagged.withColumn("service_day", service_day("arrival_sec"))
     group = ("route_id", "stop_id", "peak_window", "service_day")
-    return _headways(tagged, group).select(*HEADWAY_COLUMNS, "peak_window", "service_day")
+    return _headways(tagged, group, hot_rows).select(*HEADWAY_COLUMNS, "peak_window", "service_day")
 
 
 def route_headway_stats(headway_rows: DataFrame) -> DataFrame:

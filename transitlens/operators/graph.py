@@ -10,39 +10,43 @@ carry no route, so a path may change routes at any shared stop for free.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions.labels import stop_label
+from transitlens.functions.neighbours import HOT_GROUP_ROWS, neighbour_in_group
 
 
-def _paired_calls(fact: DataFrame) -> DataFrame:
-    order = Window.partitionBy("trip_id").orderBy(
-        F.col("stop_sequence").asc(),
-        F.col("departure_sec").asc_nulls_last(),
-        F.col("stop_id").asc(),
+def _paired_calls(fact: DataFrame, hot_rows: int) -> DataFrame:
+    order = [F.col("stop_sequence").asc(), F.col("departure_sec").asc_nulls_last(), F.col("stop_id").asc()]
+    calls = fact.select("trip_id", "stop_sequence", "stop_id", "departure_sec")
+    paired = neighbour_in_group(
+        calls, ["trip_id"], order, {"stop_id": "next_stop_id", "departure_sec": "next_departure_sec"},
+        found="has_next", direction="next", min_hot_rows=hot_rows,
     )
-    paired = fact.select("trip_id", "stop_sequence", "stop_id", "departure_sec").select(
+    return paired.where(F.col("has_next")).select(
         "trip_id",
         "stop_sequence",
         "stop_id",
-        F.lead("stop_id").over(order).alias("next_stop_id"),
-        (F.lead("departure_sec").over(order) - F.col("departure_sec")).alias("travel_sec"),
-        F.lead(F.lit(1)).over(order).isNotNull().alias("has_next"),
+        "next_stop_id",
+        (F.col("next_departure_sec") - F.col("departure_sec")).alias("travel_sec"),
     )
-    return paired.where(F.col("has_next"))
 
 
-def stop_hops(fact: DataFrame) -> DataFrame:
-    """Consecutive call pairs of every trip with a positive travel time in seconds."""
-    return _paired_calls(fact).where(F.col("travel_sec") > 0).select(
+def stop_hops(fact: DataFrame, *, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Consecutive call pairs of every trip with a positive travel time in seconds.
+
+    A trip above ``hot_rows`` calls is split across tasks
+    (see :mod:`transitlens.functions.neighbours`).
+    """
+    return _paired_calls(fact, hot_rows).where(F.col("travel_sec") > 0).select(
         "trip_id", "stop_sequence", "stop_id", "next_stop_id", "travel_sec"
     )
 
 
-def dropped_hops(fact: DataFrame) -> DataFrame:
+def dropped_hops(fact: DataFrame, *, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Pairs discarded by :func:`stop_hops`, counted by reason: zero, negative or null time."""
-    pairs = _paired_calls(fact)
+    pairs = _paired_calls(fact, hot_rows)
     t = F.col("travel_sec")
     counts = pairs.agg(
         F.count_if(t == 0).alias("zero"),
