@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions.labels import route_type_label
-from transitlens.functions.service_time import hour_of_day, service_seconds
+from transitlens.functions.service_time import hour_of_day, seconds_from_parts, time_parts
 from transitlens.schema import DIM_CALENDAR
 
 
@@ -58,14 +58,21 @@ def fact_stop_times(stop_times: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict`` a malformed time text fails the job instead of giving null.
     """
-    arrival = service_seconds("arrival_time", strict)
-    departure = service_seconds("departure_time", strict)
-    return stop_times.select(
+    staged = stop_times.select(
         "trip_id",
         "stop_id",
         "stop_sequence",
         "arrival_time",
         "departure_time",
-        arrival.alias("arrival_sec"),
-        departure.alias("departure_sec"),
+        time_parts("arrival_time").alias("__tl_arrival_parts"),
+        time_parts("departure_time").alias("__tl_departure_parts"),
+    )
+    return staged.select(
+        "trip_id",
+        "stop_id",
+        "stop_sequence",
+        "arrival_time",
+        "departure_time",
+        seconds_from_parts("arrival_time", "__tl_arrival_parts", strict).alias("arrival_sec"),
+        seconds_from_parts("departure_time", "__tl_departure_parts", strict).alias("departure_sec"),
     ).withColumn("hour_of_day", hour_of_day("arrival_sec"))
