@@ -23,7 +23,9 @@ def read_feed(spark: SparkSession, feed_dir: str, tables=FEED_TABLES, fmt: str =
 class Model:
     """The star schema and the derived crowding and graph frames of one feed.
 
-    Every frame is lazy; a property builds its plan the first time it is read.
+    Every frame is lazy except the edge table, which is an aggregate read by
+    several steps of each path query and so is stored once in the shared
+    checkpoint folder; a property builds its plan the first time it is read.
     """
 
     feed: Feed
@@ -74,7 +76,8 @@ class Model:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return graph.graph_edges(self.hops)
+        """The edge table, checkpointed: every path query reads it several times."""
+        return graph.graph_edges(self.hops).checkpoint(eager=True)
 
     @cached_property
     def vertices(self) -> DataFrame:
