@@ -113,15 +113,13 @@ def null_counts(feed: Feed) -> DataFrame:
 def surplus_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Scalar subquery: rows minus distinct rows over ``columns`` (all by default).
 
-    Nulls equal nulls and doubles compare by value; three copies count 2. The
-    distinct step combines repeats map-side, so a hot repeated row is collapsed
-    before the shuffle.
+    Nulls equal nulls and doubles compare by value; three copies count 2. One
+    grouping gives both figures; it combines repeats map-side, so a hot
+    repeated row is collapsed before the shuffle.
     """
     cols = list(columns) if columns else df.columns
-    keyed = df.select(*[F.col(f"`{c}`") for c in cols])
-    total = keyed.select(F.count(F.lit(1))).scalar()
-    distinct = keyed.distinct().select(F.count(F.lit(1))).scalar()
-    return total - distinct
+    grouped = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("copies"))
+    return grouped.select(F.coalesce(F.sum(F.col("copies") - F.lit(1)), F.lit(0)).cast("bigint")).scalar()
 
 
 def _one_row(spark: SparkSession, columns: Sequence[Column]) -> DataFrame:
