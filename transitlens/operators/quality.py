@@ -110,6 +110,40 @@ def null_counts(feed: Feed) -> DataFrame:
     )
 
 
+def table_profile(feed: Feed, name: str) -> DataFrame:
+    """Per stored column of a table: position, missing values, and the table's rows and surplus rows.
+
+    One grouping gives all three audit figures of a table: rows are grouped by
+    every stored column with their copy count (repeats combine map-side), and
+    row, surplus and missing-value counts are sums over the groups weighted by
+    copies, so the table is scanned and shuffled once.
+    """
+    df = feed.stored(name)
+    cols = df.columns
+    grouped = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__tl_copies"))
+    copies = F.col("__tl_copies")
+    counts = grouped.agg(
+        *[F.coalesce(F.sum(F.when(_is_missing(grouped, c), copies)), F.lit(0)).alias(f"n{i}")
+          for i, c in enumerate(cols)],
+        F.coalesce(F.sum(copies), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(copies - F.lit(1)), F.lit(0)).alias("surplus"),
+    )
+    entries = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.col(f"n{i}").alias("nulls"))
+        for i, c in enumerate(cols)
+    ])
+    return counts.select(
+        F.lit(name).alias("table_name"), "rows", "surplus", F.explode(entries).alias("e")
+    ).select(
+        "table_name",
+        "rows",
+        "surplus",
+        "e.column_name",
+        "e.position",
+        F.col("e.nulls").cast("bigint").alias("null_count"),
+    )
+
+
 def surplus_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Scalar subquery: rows minus distinct rows over ``columns`` (all by default).
 
@@ -271,11 +305,13 @@ def feed_audit(feed: Feed) -> DataFrame:
             F.lit(section).alias("section"), subject.alias("subject"), F.explode(entries).alias("e")
         ).select("section", "subject", "e.measure", "e.value")
 
+    profiles = _union_all([table_profile(feed, n) for n in feed.names()])
+    per_table = profiles.where(F.col("position") == 1)
     parts = [
-        figure(table_shapes(feed), "shapes", F.col("table_name"), {"rows": "rows"}),
-        figure(null_counts(feed), "nulls",
+        figure(per_table, "shapes", F.col("table_name"), {"rows": "rows"}),
+        figure(profiles.where(F.col("null_count") > 0), "nulls",
                F.concat_ws(".", "table_name", "column_name"), {"null_count": "null_count"}),
-        figure(duplicate_rows(feed), "duplicate_rows", F.col("table_name"), {"duplicates": "duplicates"}),
+        figure(per_table, "duplicate_rows", F.col("table_name"), {"duplicates": "surplus"}),
         figure(duplicate_keys(feed), "duplicate_keys",
                F.concat(F.col("table_name"), F.lit("("), F.col("key_columns"), F.lit(")")),
                {"duplicates": "duplicates"}),
