@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlens.llm.columns import characters, let, spaced_words
-from transitlens.llm.tables import read_table
+from transitlens.llm.tables import read_table, stored
 from transitlens.session import shared_dir
 
 SYMBOLS = "#*$%&|<>"
@@ -142,7 +142,7 @@ def certified_levels(measured: DataFrame, labels: DataFrame, *, id_col: str = "d
     strata = counts.select(F.count_distinct("stratum")).first()[0] or 1
     chance = F.when(F.col("failures") < F.col("trials") * false_rejection,
                     binomial_at_most(F.col("failures"), F.col("trials"), false_rejection)).otherwise(1.0)
-    return tested.where(chance <= error / strata).groupBy("stratum").agg(F.max("step").alias("certified_level"))
+    return stored(tested.where(chance <= error / strata).groupBy("stratum").agg(F.max("step").alias("certified_level")))
 
 
 def judge(measured: DataFrame, levels: DataFrame, stratum_col: str = "lang") -> DataFrame:
