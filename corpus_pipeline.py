@@ -43,7 +43,7 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of the mix with ``size`` and ``taken``, the words that it has and that the mix takes, with repeats."""
     taken = mixed_documents(docs).where("taken > 0").select("doc_id", "size", "taken")
-    return docs.join(taken, "doc_id")
+    return docs.drop("size", "taken").join(taken, "doc_id")
 
 
 STAGES = [

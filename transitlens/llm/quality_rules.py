@@ -160,15 +160,15 @@ def judge(measured: DataFrame, levels: DataFrame, stratum_col: str = "lang") ->
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the certified rules keep, with their columns unchanged."""
-    measured = measure(docs)
+    measured = measure(docs.select(F.struct("*").alias("__row"), "doc_id", "lang", "text"))
     levels = certified_levels(measured, labels)
-    return judge(measured, levels).where("kept").select(*docs.columns)
+    return judge(measured, levels).where("kept").select("__row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of all documents."""
     shared_dir(spark)
-    measured = measure(read_table(spark, data_dir, "documents")).drop("text").checkpoint()
+    measured = measure(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).drop("text").checkpoint()
     levels = certified_levels(measured, read_table(spark, data_dir, "labels"))
     return judge(measured, levels).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
