@@ -19,6 +19,18 @@ def read_feed(spark: SparkSession, feed_dir: str, tables=FEED_TABLES, fmt: str =
     return load_feed(spark, feed_dir, tables, fmt)
 
 
+class FeedTables(dict):
+    """The tables of a feed folder, each read when it is first asked for; the others may be absent."""
+
+    def __init__(self, spark: SparkSession, feed_dir: str):
+        super().__init__()
+        self.spark, self.feed_dir = spark, feed_dir
+
+    def __missing__(self, table: str) -> DataFrame:
+        self[table] = read_feed(self.spark, self.feed_dir, (table,))[table]
+        return self[table]
+
+
 @dataclass
 class Model:
     """The star schema and the derived crowding and graph frames of one feed.
@@ -28,7 +40,7 @@ class Model:
     checkpoint folder; a property builds its plan the first time it is read.
     """
 
-    feed: Feed
+    feed: Feed | FeedTables
 
     @cached_property
     def dim_stops(self) -> DataFrame:
@@ -86,4 +98,4 @@ class Model:
 
 def model(spark: SparkSession, feed_dir: str) -> Model:
     """The lazy model of the feed in ``feed_dir``."""
-    return Model(read_feed(spark, feed_dir))
+    return Model(FeedTables(spark, feed_dir))

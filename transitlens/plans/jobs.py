@@ -30,6 +30,10 @@ NODE_TABLE = "stop_graph_nodes"
 AUDIT_TABLE = "feed_audit"
 
 
+# The feed tables that the star schema is built from.
+STAR_SOURCES = ("stops", "routes", "calendar", "trips", "stop_times")
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where a feed's jobs store their outputs."""
@@ -127,6 +131,8 @@ def crowding_risk_report(spark: SparkSession, layout: Layout, top_n: int = 10) -
         top=crowding.top_risk_routes(stored, top_n),
         median_wait=crowding.network_median_wait(stored),
     )
+    for row in report.top.collect():
+        log.info("risk rank %s: %s", row["risk_rank"], row.asDict())
     for row in report.median_wait.collect():
         log.info("routes scored: %s, median peak wait: %s min", row["routes"], row["median_wait_min"])
     return report
@@ -154,7 +160,9 @@ def eta_graph_build(spark: SparkSession, layout: Layout, seed: int = routing.DEF
         edges.select(F.count(F.lit(1))).scalar().alias("edges"),
         vertices.select(F.count(F.lit(1))).scalar().alias("nodes"),
     )
-    demo = routing.eta_demo(nodes, edges, vertices, seed)
+    demo = routing.eta_demo(nodes, edges, vertices, seed).checkpoint(eager=True)
+    for row in demo.collect():
+        log.info("demonstration query: %s", row.asDict())
     return GraphBuildReport(summary=summary, demo=demo)
 
 
@@ -164,8 +172,7 @@ def full_feed_refresh(spark: SparkSession, feed_dir: str, layout: Layout) -> Dat
     run_feed_audit(feed, layout).collect()
     build_star_schema(feed, layout).collect()
     risk = crowding_risk_report(spark, layout)
-    graph_report = eta_graph_build(spark, layout)
-    graph_report.demo.collect()
+    eta_graph_build(spark, layout)
     wh = warehouse.read_warehouse(spark, layout.warehouse)
     peak = crowding.peak_stop_times(wh["fact_stop_times"], wh["dim_trips"], wh["dim_routes"])
     edges = spark.read.parquet(warehouse.table_path(layout.warehouse, EDGE_TABLE))
@@ -247,13 +254,13 @@ def _settled(df: DataFrame) -> DataFrame:
 
 def star_schema_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build and store the star schema of the feed; stored row counts."""
-    return _settled(build_star_schema(read_feed(spark, feed_dir), _layout(spark, feed_dir, "star_schema_build")))
+    return _settled(build_star_schema(read_feed(spark, feed_dir, STAR_SOURCES), _layout(spark, feed_dir, "star_schema_build")))
 
 
 def warehouse_counts_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build the warehouse, then count the stored tables."""
     layout = _layout(spark, feed_dir, "warehouse_counts")
-    build_star_schema(read_feed(spark, feed_dir), layout).collect()
+    build_star_schema(read_feed(spark, feed_dir, STAR_SOURCES), layout).collect()
     return _settled(warehouse_counts(spark, layout))
 
 
@@ -269,17 +276,15 @@ def dim_csv_export_query(spark: SparkSession, feed_dir: str) -> DataFrame:
 def crowding_risk_report_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build the warehouse, then score, store and report route crowding risk."""
     layout = _layout(spark, feed_dir, "crowding_risk_report")
-    build_star_schema(read_feed(spark, feed_dir), layout).collect()
+    build_star_schema(read_feed(spark, feed_dir, STAR_SOURCES), layout).collect()
     return _settled(crowding_risk_report(spark, layout).risk)
 
 
 def eta_graph_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build the warehouse, then store the stop graph and run the demo; graph sizes."""
     layout = _layout(spark, feed_dir, "eta_graph_build")
-    build_star_schema(read_feed(spark, feed_dir), layout).collect()
-    report = eta_graph_build(spark, layout)
-    report.demo.collect()
-    return _settled(report.summary)
+    build_star_schema(read_feed(spark, feed_dir, STAR_SOURCES), layout).collect()
+    return _settled(eta_graph_build(spark, layout).summary)
 
 
 def full_feed_refresh_query(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -304,7 +309,7 @@ def exports_reload_query(spark: SparkSession, feed_dir: str) -> DataFrame:
 def edge_list_graph_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build and store the graph, then size it from the stored edge list alone."""
     layout = _layout(spark, feed_dir, "edge_list_graph")
-    build_star_schema(read_feed(spark, feed_dir), layout).collect()
+    build_star_schema(read_feed(spark, feed_dir, STAR_SOURCES), layout).collect()
     eta_graph_build(spark, layout)
     edges = exports.read_export(spark, layout.export(EDGE_TABLE), GRAPH_EDGES)
     return _settled(graph.edge_list_graph(edges))
@@ -313,12 +318,16 @@ def edge_list_graph_query(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fact_stop_times_stream_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the fact table from the feed's stop-time files as a stream; the stored rows.
 
-    The stream's output and checkpoint live in the feed's workspace, so a rerun
-    resumes and only adds files it has not seen.
+    The stream's output and checkpoint live in the feed's workspace under a name
+    made from the files' sizes and dates. A rerun over the same files resumes; a
+    replaced or added file is loaded into a new output, with all the others.
     """
     from transitlens.streaming.fact_stream import load_fact_incrementally
 
-    root = feed_workspace(spark, feed_dir, "fact_stop_times_stream")
+    source = f"{feed_dir.rstrip('/')}/stop_times*.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+    version = files.select(F.hex(F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0)))).first()[0]
+    root = feed_workspace(spark, feed_dir, "fact_stop_times_stream", version)
     return load_fact_incrementally(
-        spark, f"{feed_dir.rstrip('/')}/stop_times*.parquet", f"{root}/fact_stop_times", f"{root}/_checkpoint"
+        spark, source, f"{root}/fact_stop_times", f"{root}/_checkpoint"
     )

@@ -118,11 +118,14 @@ def read_feed_table(spark: SparkSession, path: str, table: str, fmt: str = "parq
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV file as text columns, quotes doubled inside quoted fields."""
+    """Read a headed CSV file as text columns, quotes doubled inside quoted fields.
+
+    Feed values hold no line breaks by the format's rules, so Spark may split a
+    large file anywhere between lines and read it in many tasks.
+    """
     return (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")

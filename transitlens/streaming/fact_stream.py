@@ -6,7 +6,8 @@ appends to a Parquet file sink. Each row stands alone, so no watermark or state
 is needed and late or out-of-order files are handled as they come. The sink's
 commit log and the checkpoint make the load exactly-once: a restart after a
 stop, at any point, resumes from the last committed batch and neither loses
-nor repeats rows.
+nor repeats rows. Files are taken as final: if one is replaced, load into a new
+output with a new checkpoint.
 """
 
 from __future__ import annotations
@@ -17,12 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from transitlens.operators.dimensions import fact_stop_times
 from transitlens.schema import FEED_COLUMN_TYPES, ddl
 
+# Spark skips files much older than the newest one unless told otherwise; a feed's
+# files count whatever their date.
+ANY_AGE = "36500d"
+
 
 def stop_times_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over stop-time files at ``source`` (a folder or a glob)."""
     schema = ddl(tuple(FEED_COLUMN_TYPES["stop_times"].items()))
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
