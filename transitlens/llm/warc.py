@@ -160,7 +160,8 @@ def read_archives(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES)
                     if rows:
                         yield _batch(names, rows)
 
-    return ranges.repartition("path", "start").mapInArrow(read, _COLUMNS)
+    # A stated number of partitions: the list of ranges is tiny, and Spark would else read all in one task.
+    return ranges.repartition(max(1, ranges.count()), "path", "start").mapInArrow(read, _COLUMNS)
 
 
 def _batch(names: list[str], rows: list[tuple]) -> pa.RecordBatch:
