@@ -69,20 +69,22 @@ def peak_window_name(hour: Column,
 
 
 def peak_stop_times(fact: DataFrame, trips: DataFrame, routes: DataFrame,
-                    windows: Sequence[tuple[str, int, int]] = DEFAULT_PEAK_WINDOWS) -> DataFrame:
+                    windows: Sequence[tuple[str, int, int]] = DEFAULT_PEAK_WINDOWS,
+                    trip_columns: Sequence[str] = ()) -> DataFrame:
     """Peak-hour calls joined to their trip's route (inner joins on the star schema).
 
     ``trips`` and ``routes`` are the trip and route dimensions. The peak filter
     sits on the fact side so it reaches the scan; orphan trips and routes drop
-    out and repeated dimension rows multiply the matching calls.
+    out and repeated dimension rows multiply the matching calls. ``trip_columns``
+    are further columns to take from the trip.
     """
     calls = fact.where(in_peak(F.col("hour_of_day"), windows)).select(
         "trip_id", "stop_id", "arrival_sec", "hour_of_day"
     )
-    with_route = calls.join(trips.select("trip_id", "route_id"), "trip_id")
+    with_route = calls.join(trips.select("trip_id", "route_id", *trip_columns), "trip_id")
     joined = with_route.join(routes.select(*ROUTE_KEYS), "route_id")
     return joined.select(
-        "trip_id", "stop_id", "arrival_sec", "hour_of_day", *ROUTE_KEYS
+        "trip_id", "stop_id", "arrival_sec", "hour_of_day", *ROUTE_KEYS, *trip_columns
     )
 
 
@@ -107,6 +109,11 @@ def headways(peak: DataFrame, *, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     return _headways(peak, ("route_id", "stop_id"), hot_rows).select(*HEADWAY_COLUMNS)
 
 
+def headways_within(peak: DataFrame, *keys: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """:func:`headways` with a separate series for each value of the further columns ``keys``."""
+    return _headways(peak, (*keys, "route_id", "stop_id"), hot_rows).select(*keys, *HEADWAY_COLUMNS)
+
+
 def headways_split(peak: DataFrame,
                    windows: Sequence[tuple[str, int, int]] = DEFAULT_PEAK_WINDOWS,
                    *, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:

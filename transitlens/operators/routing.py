@@ -228,6 +228,18 @@ def hub_eta_matrix(stop_times: DataFrame, edges: DataFrame, vertices: DataFrame,
     return eta.select("origin", "destination", "total_sec", "stop_count")
 
 
+def district_matrix(stop_areas: DataFrame, edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Fastest time and fewest stops between every ordered pair of stops listed in one district.
+
+    Paths may leave the district; a pair without a path keeps its row with nulls.
+    """
+    listed = stop_areas.select("area_id", "stop_id").distinct()
+    pairs = listed.withColumnRenamed("stop_id", "origin").join(
+        listed.withColumnRenamed("stop_id", "destination"), "area_id").where("origin <> destination")
+    eta = shortest_path_pairs(edges, pairs, vertices.select("stop_id"), with_path=False)
+    return eta.select("area_id", "origin", "destination", "total_sec", "stop_count")
+
+
 def reachability_rate(eta: DataFrame) -> DataFrame:
     """Pairs tried, pairs with a path and their share."""
     return eta.agg(

@@ -100,6 +100,12 @@ def hub_eta_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
     return routing.hub_eta_matrix(m.feed["stop_times"], m.edges, m.vertices)
 
 
+def stop_pair_od_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Travel time matrix among the stops of every district."""
+    m = model(spark, feed_dir)
+    return routing.district_matrix(m.feed["stop_areas"], m.edges, m.vertices)
+
+
 def reachability_rate(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Share of sampled stop pairs that the graph connects."""
     m = model(spark, feed_dir)

@@ -96,6 +96,15 @@ FEED_COLUMN_TYPES: dict[str, dict[str, str]] = {
         "shape_pt_sequence": "int",
         "shape_dist_traveled": "double",
     },
+    "calendar_dates": {
+        "service_id": "string",
+        "date": "string",
+        "exception_type": "int",
+    },
+    "stop_areas": {
+        "area_id": "bigint",
+        "stop_id": "bigint",
+    },
 }
 
 # Columns the jobs read; a table without one of them cannot be processed.
@@ -119,6 +128,8 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "trips": ("trip_id", "route_id", "service_id", "trip_headsign", "direction_id"),
     "stop_times": ("trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence"),
     "shapes": ("shape_id",),
+    "calendar_dates": ("service_id", "date", "exception_type"),
+    "stop_areas": ("area_id", "stop_id"),
 }
 
 # Optional columns that the jobs read; when a feed lacks one it is added as null.
