@@ -52,7 +52,7 @@ def test_window_path_matches_brute_force(spark):
 
 def test_split_path_matches_brute_force(spark):
     for direction in ("previous", "next"):
-        assert run(spark, direction, min_hot_rows=0, max_hot_groups=10**9) == brute(ROWS, direction)
+        assert run(spark, direction, min_hot_rows=0) == brute(ROWS, direction)
 
 
 def test_split_path_with_small_copy_chunks(spark, monkeypatch):
@@ -60,17 +60,17 @@ def test_split_path_with_small_copy_chunks(spark, monkeypatch):
     rows = ROWS + [("b", 3, 30)] * 5
     df = spark.createDataFrame(rows, "g string, t int, v int")
     got = neighbour_in_group(df, ["g"], [F.col("t").asc()], {"v": "nv"}, "found",
-                             min_hot_rows=0, max_hot_groups=10**9)
+                             min_hot_rows=0)
     assert Counter(tuple(r) for r in got.select("g", "t", "v", "nv", "found").collect()) == brute(rows, "previous")
 
 
 def test_only_groups_above_the_threshold_are_hot(spark):
     df = spark.createDataFrame(ROWS, "g string, t int, v int")
-    keys = neighbours.hot_group_keys(df, ["g"], min_rows=3, max_groups=10**9)
+    keys = neighbours.hot_group_keys(df, ["g"], min_rows=3)
     assert sorted(r["g"] for r in keys.collect()) == ["a", "b"]
-    assert neighbours.hot_group_keys(df, ["g"], min_rows=5, max_groups=10**9) is None
-    # 12 rows and at most 2 hot groups: the threshold rises to 6, so no group qualifies.
-    assert neighbours.hot_group_keys(df, ["g"], min_rows=0, max_groups=2) is None
+    assert neighbours.hot_group_keys(df, ["g"], min_rows=5) is None
+    # However many groups there are, each one above the threshold is split.
+    assert neighbours.hot_group_keys(df, ["g"], min_rows=0).count() == df.select("g").distinct().count()
 
 
 def _feed_model(spark, name):

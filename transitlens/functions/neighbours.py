@@ -17,14 +17,15 @@ only the groups above a row threshold down a second path:
    joined neighbour and the others their own values; they are expanded in
    bounded chunks spread over tasks.
 
-The threshold is at least ``min_hot_rows`` and more than total rows divided by
-``max_hot_groups``, so fewer than ``max_hot_groups`` groups can be hot: their
-keys are collected to the driver and broadcast with that proven bound. When no
-group is hot the plan is the plain window.
+The threshold is a fixed number of rows, so no task ever gets a larger group.
+The keys of hot groups are stored in the shared folder, where Spark sees their
+size and broadcasts them only if they are few. When no group is hot the plan is
+the plain window.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -32,11 +33,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions.ranking import global_row_number
+from transitlens.session import shared_dir
 
 # A group above this many rows is split across tasks instead of sorted by one task.
 HOT_GROUP_ROWS = 2_000_000
-# At most this many groups are treated as hot; the threshold rises with the data to keep it so.
-MAX_HOT_GROUPS = 10_000
 # Copies of one repeated row are generated in chunks of at most this many rows per task.
 COPY_CHUNK_ROWS = 100_000
 
@@ -46,21 +46,14 @@ _CHUNK = "__tl_chunk"
 _COPIES = "__tl_copies"
 
 
-def hot_group_keys(df: DataFrame, group: Sequence[str], min_rows: int = HOT_GROUP_ROWS,
-                   max_groups: int = MAX_HOT_GROUPS) -> DataFrame | None:
-    """Keys of the groups holding more than the hot threshold of rows, or None if there are none.
-
-    The threshold is ``max(min_rows, ceil(total / max_groups))``, so fewer than
-    ``max_groups`` keys come back; they are returned as a small local DataFrame.
-    """
+def hot_group_keys(df: DataFrame, group: Sequence[str], min_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """Keys of the groups of more than ``min_rows`` rows, as a stored table, or None if there are none."""
     sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias(_N))
-    total = sizes.select(F.sum(_N)).scalar()
-    threshold = F.greatest(F.lit(int(min_rows)), F.ceil(total / F.lit(int(max_groups))))
-    keys = sizes.where(F.col(_N) > threshold).select(*group).collect()
-    if not keys:
-        return None
-    spark = df.sparkSession
-    return spark.createDataFrame(keys, schema=df.select(*group).schema)
+    keys = sizes.where(F.col(_N) > F.lit(int(min_rows))).select(*group)
+    path = f"{shared_dir(df.sparkSession)}/hot-groups-{uuid.uuid4().hex}"
+    keys.write.parquet(path)
+    stored = df.sparkSession.read.schema(keys.schema).parquet(path)
+    return None if stored.isEmpty() else stored
 
 
 def _key_match(group: Sequence[str], prefix: str) -> Column:
@@ -69,8 +62,7 @@ def _key_match(group: Sequence[str], prefix: str) -> Column:
 
 def neighbour_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                        fields: dict[str, str], found: str, direction: str = "previous",
-                       min_hot_rows: int = HOT_GROUP_ROWS,
-                       max_hot_groups: int = MAX_HOT_GROUPS) -> DataFrame:
+                       min_hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Every row of ``df`` with the ``fields`` of its previous or next row in the group.
 
     ``fields`` maps a column of ``df`` to the name of the neighbour's value;
@@ -80,13 +72,13 @@ def neighbour_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     """
     if direction not in ("previous", "next"):
         raise ValueError(f"direction must be 'previous' or 'next', not {direction!r}")
-    hot = hot_group_keys(df, group, min_hot_rows, max_hot_groups)
+    hot = hot_group_keys(df, group, min_hot_rows)
     if hot is None:
         return _by_window(df, group, order, fields, found, direction)
     hot = hot.toDF(*[f"__tl_hk{i}" for i in range(len(group))])
     match = _key_match(group, "__tl_hk")
-    cold = df.join(F.broadcast(hot), match, "left_anti")
-    split = df.join(F.broadcast(hot), match, "left_semi")
+    cold = df.join(hot, match, "left_anti")
+    split = df.join(hot, match, "left_semi")
     return _by_window(cold, group, order, fields, found, direction).unionByName(
         _by_row_number(split, group, order, fields, found, direction)
     )
