@@ -1,15 +1,18 @@
 """Removing passages that a document shares with an earlier one.
 
-Two equal windows of words contain the same *anchor*: the run of a few words with
-the smallest hash in the window. Anchors that stand in one document only rule out
-most text at once. The rest is cut into segments, one for each anchor, and equal
-segments count once. Segments are dealt to shards by their anchor, so equal
-windows always meet in one shard. There a compressed full-text index over the
-segments tells for every window the smallest document that has it.
+Documents with the same whole text count once, under their smallest id: all
+others lose every window. Two equal windows of words in the rest contain the same
+*anchor*: the run of a few words with the smallest hash in the window. Anchors
+that stand in one text only rule out most text at once. The rest is cut into
+segments, one for each anchor, and equal segments count once. Segments are dealt
+to shards by their anchor, so equal windows always meet in one shard. There a
+compressed full-text index over the segments tells for every window the smallest
+document that has it.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,60 +57,71 @@ def shard_first_owners(segments: list[np.ndarray], owners: np.ndarray, window: i
 
 
 def covered_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``id`` and ``windows``: starts of the document's windows that also stand in a document of smaller id.
+    """One row for the first document of every distinct text: ``id`` and ``windows``.
 
-    ``docs`` has an integer ``id`` without nulls and ``text``.
+    ``windows`` has the starts of its windows that also stand in a document of
+    smaller id, and is null if there are none. ``docs`` has an integer ``id``
+    without nulls and ``text``. Every step is stored, so its shuffle files can go
+    before the next one starts.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = []
-            for text in batch.column(1):
+            row, anchor, begin, count = [], [], [], []
+            for k, text in enumerate(batch.column(1)):
                 places, own = anchors(hashes.of(spaced_words(text.as_py())), window)
-                found.append(np.unique(own[places]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))),
-                 pa.array(np.concatenate(found).view(np.int64))] if found else [batch.column(0), pa.array([], pa.int64())],
-                names=["id", "anchor"])
+                begins = np.flatnonzero(np.diff(places, prepend=-1))
+                row.append(np.full(len(begins), k))
+                anchor.append(own[places[begins]].view(np.int64))
+                begin.append(begins)
+                count.append(np.diff(begins, append=len(places)))
+            if row:
+                own_row = pa.array(np.concatenate(row))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(own_row), batch.column(2).take(own_row), pa.array(np.concatenate(anchor)),
+                     pa.array(np.concatenate(begin), pa.int32()), pa.array(np.concatenate(count), pa.int32())],
+                    names=["id", "mark", "anchor", "begin", "count"])
 
     texts = docs.select("id", F.col("text").cast("binary").alias("text"))
-    placed = stored(texts.mapInArrow(find, "id bigint, anchor bigint"))
-    shared = placed.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    wanted = placed.join(shared.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    first = stored(texts.groupBy(F.sha2(F.coalesce("text", F.lit(b"")), 256)).agg(F.min("id").alias("id")).select("id").distinct())
+    placed = stored(texts.select("id", "text", F.xxhash64("text").alias("mark")).mapInArrow(
+        find, "id bigint, mark bigint, anchor bigint, begin int, count int"))
+    shared = placed.groupBy("anchor").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high")
+    wanted = stored(placed.drop("mark").join(shared.select("anchor"), "anchor").join(first, "id", "left_semi").groupBy("id").agg(
+        F.collect_list(F.struct("anchor", "begin", "count")).alias("places")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             rows = []
-            for doc_id, text, known in zip(*(batch.column(k) for k in range(3)), strict=True):
-                words = hashes.of(spaced_words(text.as_py()))
-                places, own = anchors(words, window)
-                begins = np.flatnonzero(np.diff(places, prepend=-1))
-                ends = np.append(begins[1:], len(places))
-                anchor = own[places[begins]].view(np.int64)
-                for k in np.flatnonzero(np.isin(anchor, known.values.to_numpy())):
-                    rows.append((doc_id.as_py(), int(begins[k]), int(anchor[k]),
-                                 words[begins[k]: ends[k] + window - 1].tobytes()))
+            for doc_id, text, places in zip(*(batch.column(k) for k in range(3)), strict=True):
+                words = spaced_words(text.as_py())
+                number = doc_id.as_py()
+                for anchor, begin, count in zip(*(f.to_pylist() for f in places.values.flatten()), strict=True):
+                    rows.append((number, begin, anchor, b" ".join(words[begin: begin + count + window - 1])))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.binary()), strict=True)],
                 names=["id", "start", "anchor", "words"])
 
-    segments = stored(texts.join(wanted, "id").select("id", "text", "anchors").mapInArrow(
-        cut, "id bigint, start bigint, anchor bigint, words binary"))
+    segments = stored(texts.join(wanted, "id").select("id", "text", "places").mapInArrow(
+        cut, "id bigint, start int, anchor bigint, words binary"))
     distinct = segments.groupBy("anchor", "words").agg(F.min("id").alias("owner"))
     shards = max(1, segments.count() // SHARD_SEGMENTS)
 
     def search(table: pa.Table) -> pa.Table:
-        content = [np.frombuffer(w, np.uint64) for w in table["words"].to_pylist()]
-        first = shard_first_owners(content, table["owner"].to_numpy(), window)
-        return pa.table({"words": table["words"].combine_chunks(), "owners": pa.array(first, pa.list_(pa.int64()))})
+        hashes = WordHashes()
+        segments = table["words"].to_pylist()
+        owners = shard_first_owners([hashes.of(s.split()) for s in segments], table["owner"].to_numpy(), window)
+        return pa.table({"segment": pa.array([hashlib.md5(s).digest() for s in segments], pa.binary()),
+                         "owners": pa.array(owners, pa.list_(pa.int64()))})
 
     searched = distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
-        search, "words binary, owners array<bigint>")
-    repeated = segments.join(searched, "words").select("id", F.filter(
-        F.transform("owners", lambda o, k: F.when(o < F.col("id"), F.col("start") + k)), lambda k: k.isNotNull()).alias("own"))
-    return repeated.where(F.size("own") > 0).groupBy("id").agg(F.flatten(F.collect_list("own")).alias("windows"))
+        search, "segment binary, owners array<bigint>")
+    repeated = segments.select("id", "start", F.unhex(F.md5("words")).alias("segment")).join(searched, "segment").select(
+        "id", F.filter(F.transform("owners", lambda o, k: F.when(o < F.col("id"), F.col("start") + k)),
+                       lambda k: k.isNotNull()).alias("own"))
+    windows = repeated.where(F.size("own") > 0).groupBy("id").agg(F.flatten(F.collect_list("own")).alias("windows"))
+    return stored(first.join(windows, "id", "left"))
 
 
 def covered_words(windows: list[int] | None, count: int, window: int) -> np.ndarray:
@@ -129,21 +143,26 @@ def without_repeated_passages(docs: DataFrame, *, window: int = WINDOW, id_col:
     others. Ids are integers and name one text each.
     """
     named = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    windows = covered_windows(named.where("id is not null"), window)
+    windows = covered_windows(named.where("id is not null"), window).withColumn("first", F.lit(True))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts in zip(batch.column(1), batch.column(2), strict=True):
+            for text, starts, copy in zip(*(batch.column(k) for k in (1, 2, 3)), strict=True):
                 words = spaced_words(text.as_py())
-                gone = covered_words(starts.values.to_numpy() if starts.is_valid else None, len(words), window)
+                if copy.as_py() and len(words) >= window:
+                    gone = np.ones(len(words), bool)
+                else:
+                    gone = covered_words(starts.values.to_numpy() if starts.is_valid else None, len(words), window)
                 rows.append((len(words), int(gone.sum()), b" ".join(w for w, g in zip(words, gone, strict=True) if not g)))
             counts, removed, kept = zip(*rows, strict=True) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
                 names=["id", "n_words", "n_removed", "kept"])
 
-    joined = named.join(windows, "id", "left").select("id", F.col("text").cast("binary").alias("text"), "windows")
+    joined = named.join(windows, "id", "left").select(
+        "id", F.col("text").cast("binary").alias("text"), "windows",
+        (F.col("id").isNotNull() & F.col("first").isNull()).alias("copy"))
     return joined.mapInArrow(keep, "id bigint, n_words bigint, n_removed bigint, kept binary").select(
         F.col("id").alias(id_col), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
 

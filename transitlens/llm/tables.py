@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from transitlens.session import shared_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a corpus folder holding one ``<name>.parquet`` per table."""
@@ -21,11 +23,17 @@ def stored(rows: DataFrame) -> DataFrame:
     """``rows`` written as Parquet under the shared folder and read back.
 
     Unlike after a checkpoint, the size is known, so Spark broadcasts the table
-    only if it is small enough.
+    only if it is small enough. The shuffle files of the write go when it is done.
     """
-    path = f"{shared_dir(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = f"{shared_dir(spark)}/stored-{uuid.uuid4().hex}"
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def map_texts(docs: DataFrame, make: Callable[[], Callable[[object, bytes | None], tuple]],
