@@ -86,8 +86,9 @@ def covered_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     first = stored(texts.groupBy(F.sha2(F.coalesce("text", F.lit(b"")), 256)).agg(F.min("id").alias("id")).select("id").distinct())
     placed = stored(texts.select("id", "text", F.xxhash64("text").alias("mark")).mapInArrow(
         find, "id bigint, mark bigint, anchor bigint, begin int, count int"))
-    shared = placed.groupBy("anchor").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where("low < high")
-    wanted = stored(placed.drop("mark").join(shared.select("anchor"), "anchor").join(first, "id", "left_semi").groupBy("id").agg(
+    shared = stored(placed.groupBy("anchor").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).where(
+        "low < high").select("anchor"))
+    wanted = stored(placed.drop("mark").join(shared, "anchor").join(first, "id", "left_semi").groupBy("id").agg(
         F.collect_list(F.struct("anchor", "begin", "count")).alias("places")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
