@@ -167,6 +167,38 @@ def test_near_copies(corpus):
     assert {k: r["class_id"] for k, r in got.items()} == group
 
 
+def test_near_copies_whose_buckets_begin_and_end_with_other_texts(spark):
+    draw, hashes = random.Random(7), ngram_join.WordHashes()
+    passage = [f"p{k}" for k in range(40)]
+
+    def minima(words, band):
+        return ngram_join.minhash(ngram_join.shingles(" ".join(words).encode(), hashes))[4 * band:4 * band + 4]
+
+    def longer(band):
+        """The passage and as many other words again, in the passage's bucket of this band."""
+        words = list(passage)
+        while len(words) < 100:
+            word = f"w{draw.random()}"
+            if (minima([*words[-4:], word], band) >= minima(passage, band)).all():
+                words.append(word)
+        return words
+
+    texts = [*map(longer, range(20)), [*passage, "one"], [*passage, "two"], *map(longer, range(20))]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id bigint, text string")
+    got = by_id(ngram_join.near_duplicates(docs))
+    assert {k: row for k, row in got.items() if row != (k, k, 0)} == {20: (20, 20, 1), 21: (20, 21, 1)}
+
+
+@pytest.mark.parametrize("tile", [[0] * 6, [0, 1, 0, 1, 0, 1]])
+def test_chains_of_likely_pairs(tile):
+    sketches = np.arange(6 * ngram_join.VALUES, dtype=np.uint32).reshape(6, -1)
+    sketches[3], sketches[4] = sketches[0], sketches[1]
+    sketches[5] = sketches[2]
+    sketches[5, :4] = 0
+    needed = ngram_join.least_matches(0.8, 1e-4)
+    assert ngram_join.first_likely(sketches, np.array(tile), needed).tolist() == [0, 1, 2, 0, 1, 2]
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = language.document_languages(spark, f"{data_dir}/sf0.01").where("held_out")
     known = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "lang")

@@ -1,13 +1,13 @@
 """Joining documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Texts with equal words count once. MinHash bands propose a link from each text to
-the first and the last text of its buckets, never all pairs of a bucket. A pair is
-dropped as soon as the MinHash values compared so far leave too little
-probability that it reaches the threshold. What remains connects texts into
-candidate groups, and within these every pair is compared the same way, a step of
-values at a time, and the survivors exactly. Large groups are compared in tiles
-spread over many tasks; only counts and one link per text leave a task, so the
-result grows with the documents and not with their pairs.
+Texts with equal words count once. MinHash bands put texts into buckets, and the
+texts of a bucket are compared with one another. A pair is dropped as soon as the
+MinHash values compared so far leave too little probability that it reaches the
+threshold. What remains connects texts into candidate groups, and within these
+every pair is compared the same way, a step of values at a time, and the survivors
+exactly. Large buckets and groups are compared in tiles spread over many tasks;
+only counts and one link per text leave a task, so the result grows with the
+documents and not with their pairs.
 """
 
 from __future__ import annotations
@@ -74,6 +74,27 @@ def likely_pairs(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarr
     return alive
 
 
+def first_likely(sketches: np.ndarray, tile: np.ndarray, needed: dict[int, int]) -> np.ndarray:
+    """For each row the first row that a chain of likely pairs leads to. ``tile`` as in :func:`linked`.
+
+    A row that a chain has reached is not compared with the rest of its chain, so
+    many near copies of one text take few comparisons.
+    """
+    first, left, split = np.arange(len(sketches)), np.arange(len(sketches)), tile.any()
+    while len(left):
+        start, left = left[0], left[1:]
+        reached = [start]
+        while reached and len(left):
+            row = reached.pop()
+            others = left[tile[left] != tile[row]] if split else left
+            near = others[likely_pairs(sketches, sketches, np.full(len(others), row), others, needed)]
+            if len(near):
+                first[near] = start
+                left = left[first[left] != start]
+                reached.extend(near)
+    return first
+
+
 def common_items(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections, from products of parts of the incidence matrix."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -145,6 +166,22 @@ def connected(edges: DataFrame) -> DataFrame:
         labels = new
 
 
+def in_tiles(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` dealt so that any two of a ``group`` meet in one task, with the same ``pack``, ``low`` and ``high``.
+
+    ``rows`` has ``text_id`` and the ``size`` of its group. Small groups share a
+    pack. Large ones are cut into blocks, and each row is there once for every
+    ``other`` block that its own ``block`` is compared with.
+    """
+    packs = max(1, rows.count() // PACK)
+    cut = rows.withColumn("tiles", F.ceil(F.col("size") / TILE).cast("int")).withColumn(
+        "block", F.pmod(F.xxhash64("text_id"), F.col("tiles")).cast("int"))
+    return cut.select(
+        "text_id", group, "block", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"),
+        F.when(F.col("tiles") > 1, F.xxhash64(group)).otherwise(F.pmod(F.xxhash64(group), F.lit(packs))).alias("pack")
+    ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
 def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, tolerance: float = TOLERANCE,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with its group of near copies.
@@ -180,28 +217,27 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, toleranc
     width = 4 * ROWS
     keys = F.array(*[F.xxhash64(F.lit(k), F.substring("sketch", k * width + 1, width)) for k in range(BANDS)])
     placed = texts.select("text_id", F.explode(keys).alias("key"))
-    buckets = placed.groupBy("key").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low < high")
-    proposed = placed.join(buckets, "key").select("text_id", F.explode(F.array("low", "high")).alias("other")).where(
-        "text_id <> other").select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct()
+    marks = [F.bit_xor(F.xxhash64("text_id", F.lit(k))).alias(f"mark{k}") for k in range(2)]
+    # Close copies share most of their buckets; those with the same texts are compared once.
+    buckets = placed.groupBy("key").agg(F.count("*").alias("size"), *marks).where("size > 1").groupBy(
+        "size", "mark0", "mark1").agg(F.min("key").alias("key")).select("key", "size")
     sketch_of = texts.select("text_id", "sketch")
 
-    def prune(batches):
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint32).reshape(-1, VALUES) for k in (2, 3))
-            rows = np.arange(len(left))
-            yield batch.select([0, 1]).take(pa.array(likely_pairs(left, right, rows, rows, needed)))
+    def propose(table: pa.Table) -> pa.Table:
+        table = table.sort_by("text_id")  # Links of several buckets so lead to the same few texts.
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(-1, VALUES)
+        key, tile = table["key"].to_numpy(), (table["block"].to_numpy() > table["other"].to_numpy()).astype(int)
+        order, first = np.argsort(key, kind="stable"), np.arange(len(key))
+        for rows in np.split(order, np.flatnonzero(np.diff(key[order])) + 1):
+            first[rows] = rows[first_likely(sketches[rows], tile[rows], needed)]
+        tied = np.flatnonzero(first != np.arange(len(key)))
+        return pa.table({"a": table["text_id"].take(pa.array(tied)), "b": table["text_id"].take(pa.array(first[tied]))})
 
-    likely = proposed.join(sketch_of.toDF("a", "left"), "a").join(sketch_of.toDF("b", "right"), "b").select(
-        "a", "b", "left", "right").mapInArrow(prune, f"a {id_type}, b {id_type}")
-    groups = connected(likely)
+    shared = in_tiles(placed.join(buckets, "key").checkpoint(), "key").join(sketch_of, "text_id")
+    groups = connected(shared.groupBy("pack", "low", "high").applyInArrow(propose, f"a {id_type}, b {id_type}").distinct())
 
     sizes = groups.groupBy("label").agg(F.count("*").alias("size"))
-    packs = max(1, groups.count() // PACK)
-    tiles = F.ceil(F.col("size") / TILE).cast("int")
-    block = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    spread = groups.join(sizes, "label").withColumn("tiles", tiles).withColumn("block", block).select(
-        F.col("node").alias("text_id"), "label", "block", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"),
-        F.when(F.col("tiles") > 1, F.xxhash64("label")).otherwise(F.pmod(F.xxhash64("label"), F.lit(packs))).alias("pack"))
+    spread = in_tiles(groups.withColumnRenamed("node", "text_id").join(sizes, "label"), "label")
     members = stored(spread.join(sketch_of, "text_id"))
     wanted = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).cast("binary").alias("text"))
 
@@ -223,9 +259,7 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, toleranc
         kind = table["text_id"].type
         return pa.table({"a": pa.array(a, kind), "b": pa.array(b, kind), "n_links": pa.array(n, pa.int64())})
 
-    tiled = members.join(wanted, "text_id").withColumns({
-        "low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    compared = tiled.groupBy("pack", "low", "high").applyInArrow(
+    compared = members.join(wanted, "text_id").groupBy("pack", "low", "high").applyInArrow(
         compare, f"a {id_type}, b {id_type}, n_links bigint").checkpoint()
     classes = connected(compared).withColumnRenamed("node", "text_id")
     counts = compared.groupBy(F.col("a").alias("text_id")).agg(F.sum("n_links").alias("n_links"))
