@@ -104,6 +104,19 @@ def test_licence_names(corpus):
         assert set(got[key][1].split(",")) <= {*got[key][2].split(","), ""}
 
 
+def test_notices_do_not_displace_each_other(spark):
+    notice = {label: text for label, _, text in licenses.TEMPLATES if label in ("mit", "bsd", "lgpl")}
+    notice["mit"] = next(text for _, phrase, text in licenses.TEMPLATES if phrase == "permission is hereby granted")
+    prose = " and ".join(w for w in licenses.INDEX if w not in licenses._split(notice["bsd"]))
+    rows = [(0, "\n".join(notice.values())), (1, f"{prose}. {notice['bsd']}"), (2, prose)]
+    rows += [(k, notice["bsd"]) for k in range(3, 9)]
+    found = licenses.licence_words(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = by_id(licenses.licences(found, licenses.document_frequencies(found)).select("doc_id", "labels", "score"))
+    assert set(notice) <= set(got[0][0].split(","))
+    assert got[1] == got[3] == ("bsd", 1.0)
+    assert got[2] == ("", 0.0)
+
+
 def test_search_finds_every_place():
     text = np.random.default_rng(1).integers(0, 5, 3000)
     index = FMIndex(text)

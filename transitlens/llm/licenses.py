@@ -1,14 +1,16 @@
 """Recognising licence notices through their rarest words.
 
-An index of notice templates lists where each of their telling words stands. For
-a document, its licence words that are rarest in the corpus are looked up; words
-of one notice lie at one distance from their places in the template, so the
-largest group at a common distance shows how much of a template is there. A
-template counts only if its mandatory key phrase stands in the document too.
+An index of notice templates lists where each of their telling words stands. The
+words of a template that are rarest in the corpus tell whether a document can hold
+enough of it. If so, all its words are looked up: those of one notice lie at one
+distance from their places in the template, so the largest group at a common
+distance shows how much of it is there. A template counts only if its mandatory
+key phrase stands in the document too.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 
@@ -46,7 +48,7 @@ TEMPLATES = (
     ("cc-by-nc", "cc by nc", "Licensed under CC BY-NC 4.0."),
 )
 COMMON = frozenset("a an and any are as at by can for form in is it may not of on or the this to use with you".split())
-RAREST = 12
+ENOUGH = 12
 LEAST_SHARE = 0.5
 
 
@@ -98,20 +100,20 @@ def document_frequencies(found: DataFrame) -> dict[str, int]:
 def template_shares(hits: Column, frequencies: dict[str, int]) -> Column:
     """For each template, the share of its index words that stand in the document as they do in it.
 
-    Only the document's ``RAREST`` rarest index words are looked up; the share is
-    of those words of the template that are among them or would have been.
+    ``ENOUGH`` words count as all. A template is left at 0 if the document has none
+    of its rarest words: the others alone are too few for ``LEAST_SHARE``.
     """
-    if not frequencies:
-        return F.array(*[F.lit(0.0)] * len(TEMPLATES))
-    rarity = F.create_map(*[F.lit(x) for word, n in frequencies.items() for x in (word, n)])
-    postings = F.create_map(*[x for word in frequencies for x in (F.lit(word), F.array(*[
-        F.struct(F.lit(t).alias("template"), F.lit(p).alias("at")) for t, p in INDEX[word]]))])
-    lengths = [min(RAREST, sum(w not in COMMON for w in set(_split(text)))) for _, _, text in TEMPLATES]
-
-    def shares(rarest: Column) -> Column:
-        own = F.filter(hits, lambda h: F.array_contains(rarest, h["word"]))
-        aligned = F.array_sort(F.flatten(F.transform(own, lambda h: F.transform(postings[h["word"]], lambda p: F.struct(
-            p["template"].alias("template"), (h["at"] - p["at"]).alias("shift"))))))
+    lengths, rare = [], set()
+    for number, (_, _, text) in enumerate(TEMPLATES):
+        words = sorted((w for w in _split(text) if w not in COMMON), key=lambda w: (frequencies.get(w, 0), w))
+        lengths.append(min(ENOUGH, len(set(words))))
+        rare |= {(number, w) for w in words[: len(words) - math.ceil(LEAST_SHARE * lengths[-1]) + 1]}
+    postings = F.create_map(*[x for word, places in INDEX.items() for x in (F.lit(word), F.array(*[
+        F.struct(F.lit(t).alias("template"), F.lit(p).alias("at"), F.lit((t, word) in rare).alias("rare")) for t, p in places]))])
+
+    def shares(placed: Column) -> Column:
+        possible = F.array_distinct(F.filter(placed, lambda p: p["rare"])["template"])
+        aligned = let(possible, lambda own: F.array_sort(F.filter(placed, lambda p: F.array_contains(own, p["template"]))))
         start = F.struct(F.lit(-1).alias("template"), F.lit(0).alias("shift"), F.lit(0).alias("run"),
                          F.array(*[F.lit(0)] * len(TEMPLATES)).alias("best"))
 
@@ -125,9 +127,9 @@ def template_shares(hits: Column, frequencies: dict[str, int]) -> Column:
         best = F.aggregate(aligned, start, step, lambda state: state["best"])
         return F.transform(best, lambda b, t: F.least(b / F.array(*map(F.lit, lengths))[t], F.lit(1.0)))
 
-    known = F.filter(F.array_distinct(hits["word"]), lambda w: F.map_contains_key(rarity, w))
-    ranked = F.array_sort(F.transform(known, lambda w: F.struct(rarity[w].alias("n"), w.alias("word"))))
-    return let(F.slice(ranked["word"], 1, RAREST), shares)
+    known = F.filter(hits, lambda h: F.map_contains_key(postings, h["word"]))
+    return let(F.flatten(F.transform(known, lambda h: F.transform(postings[h["word"]], lambda p: F.struct(
+        p["template"].alias("template"), (h["at"] - p["at"]).alias("shift"), p["rare"].alias("rare"))))), shares)
 
 
 def licences(found: DataFrame, frequencies: dict[str, int]) -> DataFrame:
