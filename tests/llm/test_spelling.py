@@ -40,8 +40,8 @@ def test_variants(spark, symbols):
     draw = random.Random(11)
     words = ["".join(draw.choices("abÉé", k=draw.choice([4, 5, 6, 7, 8]))) for _ in range(250)]
     texts = [" ".join(draw.choices(words, k=draw.choice([5, 300]))) for _ in range(30)]
-    texts += [None, "", "ABCDEF abcdef Abcdef1abcdeff abcdeff,abcdeff", f"{'z' * 1_500} {'z' * 1_499}q", "straße÷straßen×", texts[1]]
-    texts += texts[-4:-1] * 2
+    texts += [None, "", "ABCDEF abcdef Abcdef1abcdeff abcdeff,abcdeff", f"{'z' * 1_500} {'z' * 1_499}q", " ".join("yx" * 30 + "z" * k for k in range(2, 9)), "straße÷straßen×", texts[1]]
+    texts += texts[-5:-1] * 2
     docs = spark.createDataFrame([(t, "x", 1, "y") for t in texts], "text string, word string, n int, form string").repartition(3)
     got = {r[0]: tuple(r)[1:] for r in spelling_variants(docs, symbols=symbols).collect()}
     assert got == expected(texts)
@@ -58,4 +58,4 @@ def test_chains_lead_to_the_last_form(spark):
 def test_no_words(spark):
     docs = spark.createDataFrame([(None,), ("a b c",)], "text string")
     assert spelling_variants(docs).collect() == spelling_variants(docs.limit(0)).collect() == []
-    assert near_words(spark.createDataFrame([(1, "a"), (2, "b"), (3, "ab")], "id bigint, word string")).count() == 6
+    assert near_words(spark.createDataFrame([("a",), ("b",), ("ab",)], "word string")).count() == 6

@@ -6,6 +6,9 @@ all its one-edit neighbours are generated over those symbols and looked up among
 the reduced words of the vocabulary. One edit also leaves either the left or the
 right half of the other word as it is, so the unchanged half joins the key and
 keeps unlike words apart. What is found is verified on the words themselves.
+
+Words of more than 64 letters would have very many neighbours, and half of such a
+word already tells it from all others, so they are looked up by their halves alone.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ LEAST_COUNT = 3
 SYMBOLS = 4
 # A more frequent near word is taken for the right form from this many times the count on.
 FORM_RATIO = 2
+_LONG_WORD = 64
 _TASK_WORDS = 500_000
 _BLOCK_LETTERS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
@@ -87,6 +91,8 @@ class ReducedWords:
     def _keys(self, reduced: np.ndarray, size: int, places: np.ndarray) -> np.ndarray:
         """Keys of reduced words of ``size`` letters that differ from the own words at ``places`` only."""
         half, more = size // 2, size - self.size
+        if size > _LONG_WORD:
+            reduced, places = np.zeros(1, np.uint64), np.array([size, -1])
         left = self.exact[:, half]
         right = (self.exact[:, -1] - self.exact[:, half - more]) * self.back[half - more]
         kept = np.where(places >= half, left[:, None], ~right[:, None])
@@ -99,6 +105,10 @@ class ReducedWords:
 
     def neighbours(self) -> Iterator[np.ndarray]:
         """Keys of all words that one edit can give, in blocks with one row for each word."""
+        if self.size > _LONG_WORD + 1:
+            for size in (self.size - 1, self.size, self.size + 1):
+                yield self._keys(self.before, size, self.power)
+            return
         places, whole = np.arange(self.size), self.before[:, -1:]
         power = self.power[:self.size]
         yield self.own()  # another letter with the same symbol
@@ -114,11 +124,11 @@ class ReducedWords:
 
 
 def _reduced_keys(words: DataFrame, symbols: int, neighbours: bool) -> DataFrame:
-    """``id`` and ``key`` for the words themselves, or for their neighbours."""
+    """``word`` and ``key`` for the words themselves, or for their neighbours."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lengths = batch.column(0).to_numpy(), {}
-            for place, word in enumerate(batch.column(1).to_pylist()):
+            column, lengths = batch.column(0), {}
+            for place, word in enumerate(column.to_pylist()):
                 lengths.setdefault(len(word), []).append((place, word))
             for size, found in lengths.items():
                 step = max(1, _BLOCK_LETTERS // size)
@@ -128,20 +138,19 @@ def _reduced_keys(words: DataFrame, symbols: int, neighbours: bool) -> DataFrame
                     with np.errstate(over="ignore"):
                         reduced = ReducedWords(letters, symbols)
                         for keys in reduced.neighbours() if neighbours else [reduced.own()]:
-                            owner = np.repeat(ids[list(places)], keys.shape[1])
-                            yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(keys.ravel().view(np.int64))],
-                                                             names=["id", "key"])
+                            owner = np.repeat(places, keys.shape[1])
+                            yield pa.RecordBatch.from_arrays([column.take(pa.array(owner)), pa.array(keys.ravel().view(np.int64))],
+                                                             names=["word", "key"])
 
-    return words.select("id", "word").mapInArrow(run, "id bigint, key bigint")
+    return words.select("word").mapInArrow(run, "word string, key bigint")
 
 
 def near_words(words: DataFrame, *, symbols: int = SYMBOLS) -> DataFrame:
-    """``id`` and ``near`` for every ordered pair of near words of ``words``, which has a unique ``id`` and ``word``."""
-    own = _reduced_keys(words, symbols, False).withColumnRenamed("id", "near")
-    found = _reduced_keys(words, symbols, True).join(own, "key").where("id <> near").select("id", "near").distinct()
-    first = words.select("id", F.col("word").alias("_word"))
-    other = words.select(F.col("id").alias("near"), F.col("word").alias("_near_word"))
-    return found.join(first, "id").join(other, "near").where(F.levenshtein("_word", "_near_word", 1) == 1).select("id", "near")
+    """``word`` and ``near`` for every ordered pair of near words among the distinct ``words``."""
+    own = _reduced_keys(words, symbols, False).withColumnRenamed("word", "near")
+    found = _reduced_keys(words, symbols, True).withColumnRenamed("key", "_key")
+    same = (F.col("key") == F.col("_key")) & (F.levenshtein("word", "near", 1) == 1)
+    return found.join(own, same).select("word", "near").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -168,15 +177,13 @@ def spelling_variants(docs: DataFrame, *, text_col: str = "text", least_letters:
     """
     if ratio < 2:
         raise ValueError("forms must be at least twice as frequent, or words could be forms of each other")
-    counted = word_counts(docs, text_col=text_col, least_letters=least_letters).where(F.col("n") >= least_count)
-    words = stored(counted.withColumn("id", F.monotonically_increasing_id()))
-    near = near_words(words, symbols=symbols).join(
-        words.select(F.col("id").alias("near"), F.col("word").alias("form"), F.col("n").alias("form_n")), "near")
-    best = near.groupBy("id").agg(F.count(F.lit(1)).alias("n_near"),
-                                  F.min(F.struct((-F.col("form_n")).alias("m"), "form")).alias("best"))
+    words = stored(word_counts(docs, text_col=text_col, least_letters=least_letters).where(F.col("n") >= least_count))
+    near = near_words(words, symbols=symbols).join(words.toDF("near", "near_n"), "near")
+    best = near.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"),
+                                    F.min(F.struct((-F.col("near_n")).alias("m"), "near")).alias("best"))
     right = -F.col("best.m") >= ratio * F.col("n")
-    judged = stored(words.join(best, "id", "left").select(
+    judged = stored(words.join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
-        F.when(right, F.col("best.form")).alias("form"), F.when(right, -F.col("best.m")).alias("form_n")))
+        F.when(right, F.col("best.near")).alias("form"), F.when(right, -F.col("best.m")).alias("form_n")))
     return judged.join(_roots(judged.where("form is not null")), "word", "left").select(
         "word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))
