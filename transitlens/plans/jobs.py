@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import activity, crowding, dimensions, graph, quality, routing
-from transitlens.plans.common import read_feed
+from transitlens.operators import activity, cleaning, crowding, dimensions, graph, quality, routing, walking
+from transitlens.plans.common import model, read_feed
 from transitlens.schema import DIM_ROUTES, DIM_STOPS, GRAPH_EDGES, ROUTE_RISK, WAREHOUSE_SCHEMAS
 from transitlens.session import feed_workspace
-from transitlens.sources import exports, warehouse
+from transitlens.sources import exports, slots, warehouse
 from transitlens.sources.feed import Feed
 
 log = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ AUDIT_TABLE = "feed_audit"
 
 # The feed tables that the star schema is built from.
 STAR_SOURCES = ("stops", "routes", "calendar", "trips", "stop_times")
+CLEAN_SOURCES = ("stops", "routes", "trips", "stop_times", "calendar", "calendar_dates")
 
 
 @dataclass(frozen=True)
@@ -166,6 +167,35 @@ def eta_graph_build(spark: SparkSession, layout: Layout, seed: int = routing.DEF
     return GraphBuildReport(summary=summary, demo=demo)
 
 
+def transfer_graph_build(stops: DataFrame, edges: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Store the stop graph with short walks added, and how many sampled stop pairs have a path with and without them."""
+    spark = edges.sparkSession
+    extended = walking.with_walks(edges, walking.walk_edges(stops)).checkpoint()
+    pairs = routing.sample_stop_pairs(stops).checkpoint()
+    shares = [routing.reachability_rate(routing.eta_pairs(graph_edges, stops, pairs, with_path=False)).withColumn("walks", F.lit(walks))
+              for walks, graph_edges in ((False, edges), (True, extended))]
+    stored = slots.replace_tables(spark, {"edges": extended, "reachability": shares[0].unionByName(shares[1])}, root)
+    for row in stored["reachability"].collect():
+        log.info("sampled pairs with a path: %s", row.asDict())
+    return stored
+
+
+def feed_clean(feed: Feed, root: str) -> DataFrame:
+    """Store clean feed tables and the rejected rows of each, all replaced together; rows by table and reason.
+
+    Clean tables keep their names; rejected rows lie in ``quarantine_<table>``
+    with their ``reason`` and the number of equal ``rows``.
+    """
+    parts = cleaning.clean_feed(**{name: feed.stored(name) for name in CLEAN_SOURCES})
+    tables = {name: part.clean for name, part in parts.items()}
+    tables |= {f"quarantine_{name}": part.quarantine.withColumn("table_name", F.lit(name)) for name, part in parts.items()}
+    stored = slots.replace_tables(feed["stops"].sparkSession, tables, root)
+    counts = cleaning.clean_counts({n: stored[n] for n in parts}, {n: stored[f"quarantine_{n}"] for n in parts}).checkpoint()
+    for row in counts.where("reason <> 'clean'").collect():
+        log.warning("rejected rows: %s", row.asDict())
+    return counts
+
+
 def full_feed_refresh(spark: SparkSession, feed_dir: str, layout: Layout) -> DataFrame:
     """Audit, build, score and graph one feed in order; stage row counts of the run."""
     feed = read_feed(spark, feed_dir)
@@ -315,6 +345,17 @@ def edge_list_graph_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _settled(graph.edge_list_graph(edges))
 
 
+def transfer_graph_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Build and store the stop graph with short walks; its edges."""
+    m = model(spark, feed_dir)
+    return _settled(transfer_graph_build(m.feed["stops"], m.edges, feed_workspace(spark, feed_dir, "transfer_graph_build"))["edges"])
+
+
+def feed_clean_query(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store clean tables and a quarantine; rows by table and reason."""
+    return feed_clean(read_feed(spark, feed_dir, CLEAN_SOURCES), feed_workspace(spark, feed_dir, "feed_clean"))
+
+
 def fact_stop_times_stream_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the fact table from the feed's stop-time files as a stream; the stored rows.
 
