@@ -237,7 +237,8 @@ def repeated_places(texts: DataFrame, *, window: int = WINDOW, shard_segments: i
     placed = stored(long.select("mark", "text").mapInArrow(
         _find(window), "mark binary, anchor bigint, begin bigint, count int, lead int"))
     place = F.struct("mark", "begin")
-    shared = placed.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("anchor")
+    shared = stored(placed.groupBy("anchor").agg(
+        F.min(place).alias("low"), F.max(place).alias("high")).where("low < high").select("anchor"))
     wanted = stored(placed.join(shared, "anchor").groupBy("mark").agg(
         F.collect_set(F.struct("anchor", "begin", "count", "lead")).alias("places")))
     once = long.groupBy("mark").agg(F.first("text").alias("text"))
