@@ -107,9 +107,10 @@ def shard_matches(numbers: np.ndarray, tests: BenchmarkSuffixes) -> np.ndarray:
     return rows[np.argsort(rows[:, 0], kind="stable")]
 
 
-def _scan(docs: DataFrame, tests: BenchmarkSuffixes, id_col: str, text_col: str, window: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(tests)
-    id_type = docs.schema[id_col].dataType.simpleString()
+def _scan(texts: DataFrame, tests: BenchmarkSuffixes) -> DataFrame:
+    """The matches of every row of ``texts``, which has ``id``, ``text`` and a ``row`` number that is passed on."""
+    shared = texts.sparkSession.sparkContext.broadcast(tests)
+    id_type = texts.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes = shared.value
@@ -131,12 +132,12 @@ def _scan(docs: DataFrame, tests: BenchmarkSuffixes, id_col: str, text_col: str,
                  pa.array(rows[:, 2]), pa.array(rows[:, 3])], fields=list(_MATCH))
             offsets = np.searchsorted(doc, np.arange(len(parts) + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matches)],
-                names=["id", "n_words", "matches"])
+                names=["id", "row", "n_words", "matches"])
 
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).mapInArrow(
-        run, f"id {id_type}, n_words long, "
+    return texts.select("id", "text", "row").mapInArrow(
+        run, f"id {id_type}, row bigint, n_words long, "
              "matches array<struct<item_id:string,doc_start:bigint,item_start:bigint,n_words:bigint>>")
 
 
@@ -151,24 +152,27 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, *, window: int = WI
 
     The benchmark is sent to the tasks in blocks of about ``block_bytes``, one
     pass over the documents for each. A benchmark within one block needs no
-    shuffle at all. Beyond it, results are gathered by id, so ids must then be unique.
+    shuffle at all. Beyond it, the texts are stored with a number for each row, so
+    that repeated rows and rows without an id stay apart. Every row gives one result.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"),
                              F.col(item_text_col).cast("binary").alias("text")).where("text is not null")
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = -(-total // block_bytes) or 1
-    scans = []
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"),
+                        F.monotonically_increasing_id().alias("row"))
+    texts, scans = stored(texts) if blocks > 1 else texts, []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         tests = BenchmarkSuffixes([(r["item"], r["text"]) for r in own.collect()], window)
-        scans.append(_scan(docs, tests, id_col, text_col, window))
+        scans.append(_scan(texts, tests))
     if blocks == 1:
-        return scans[0]
+        return scans[0].drop("row")
     union = scans[0]
     for scan in scans[1:]:
         union = union.unionAll(scan)
-    return union.groupBy("id").agg(F.max("n_words").alias("n_words"),
-                                   F.flatten(F.collect_list("matches")).alias("matches"))
+    return union.groupBy("row").agg(F.first("id").alias("id"), F.max("n_words").alias("n_words"),
+                                    F.flatten(F.collect_list("matches")).alias("matches")).drop("row")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:

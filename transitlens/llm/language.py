@@ -33,7 +33,7 @@ FAMILIES = {
     "indic": "hi bn mr ne pa gu ur",
 }
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
-_WORD = regex.compile(r"[\p{L}\p{M}]+")
+_WORD = regex.compile(r"\p{M}*\p{L}[\p{L}\p{M}]*")
 
 
 def family_of(language: str) -> str:

@@ -68,8 +68,11 @@ VOCABULARY = sorted({*INDEX, *(phrase.split()[0] for phrase in PHRASES)})
 def licence_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words``; ``hits``, the places of words from the index; ``places``, those of each phrase.
 
-    All are empty for a null or empty text.
+    All are empty for a null or empty text. Repeated rows are searched one by one. A
+    column of ``docs`` that has one of these names is replaced.
     """
+    docs = docs.drop("n_words", "hits", "places")
+
     def look(words: Column) -> Column:
         hits = F.filter(F.transform(words, lambda w, k: F.when(w.isin(VOCABULARY), F.struct(w.alias("word"), k.alias("at")))),
                         lambda h: h.isNotNull())

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions.ranking import global_row_number
-from transitlens.llm.columns import spaced_words
-from transitlens.llm.tables import read_table
+from transitlens.llm.columns import SPACED_WORD, spaced_words
+from transitlens.llm.tables import read_table, stored
 from transitlens.session import shared_dir
 
 WEIGHTS = (1, 2, 3)
@@ -34,7 +34,7 @@ def running_total(rows: DataFrame, group: str, order: str, bits: int, value: Col
     Rows are summed in buckets of the order first, so that a group with most of
     all rows is still spread over many tasks.
     """
-    buckets = max(8, math.ceil(math.log2(max(1, rows.count() / _BUCKET_ROWS))) + 8)
+    buckets = max(8, math.ceil(math.log2(max(1, rows.count() / _BUCKET_ROWS))) + 1)
     placed = rows.withColumn("__bucket", F.shiftright(F.col(order), max(0, bits - buckets))).withColumn("__value", value)
     earlier = Window.partitionBy(group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = placed.groupBy(group, "__bucket").agg(F.sum("__value").alias("__sum")).select(
@@ -91,10 +91,10 @@ def _block_start(block: Column) -> Column:
 
 
 def mix_schedule(sizes: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """The mix as pieces of documents: ``slot`` order, ``number`` of the source, ``row``, ``first_word`` and ``n_words``.
+    """The mix as pieces of documents: ``slot``, ``place`` in it, ``number`` of the source, ``row``, ``first_word`` and ``n_words``.
 
-    ``sizes`` has ``row`` (a unique number), ``source`` and ``size``. Pieces of a
-    slot follow each other by ``first_word``'s place in the shuffled source.
+    ``sizes`` has ``row`` (a unique number), ``order_key``, ``source`` and ``size``.
+    The mix is in the order of ``slot``, then ``place``.
     """
     cut = _blocks(sources, block_words).checkpoint()
     before = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
@@ -122,7 +122,7 @@ def mix_schedule(sizes: DataFrame, sources: DataFrame, block_words: int = BLOCK_
         "number", "block", "row", "start", F.greatest("start", _block_start(F.col("block"))).alias("__from"),
         F.least(last + 1, _block_start(F.col("block") + 1)).alias("__to"))
     return pieces.join(taken, ["number", "block"]).where("__from < __stop").select(
-        "slot", "number", "row", (F.col("__from") - F.col("start")).alias("first_word"),
+        "slot", F.col("__from").alias("place"), "number", "row", (F.col("__from") - F.col("start")).alias("first_word"),
         (F.least("__to", "__stop") - F.col("__from")).alias("n_words"))
 
 
@@ -148,6 +148,30 @@ def mixed_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
+def mixed_texts(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
+    """The mix itself: ``docs`` repeated and cut as their sources' targets want it.
+
+    Each row is a piece of a document, with its columns and the piece as text. The
+    mix is in the order of the added columns ``mix_slot`` and ``mix_place``, which
+    replace any of those names. White space inside a piece is kept. Repeated rows
+    and rows without an id are documents of their own; texts without words give nothing.
+    """
+    docs = docs.drop("mix_slot", "mix_place")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+    text = F.col("doc")[text_col]
+    sizes = rows.select("row", F.col("doc")[id_col].alias("order_key"), F.col("doc")[source_col].alias("source"),
+                        F.size(spaced_words(text)).cast("long").alias("size")).checkpoint()
+    pieces = mix_schedule(sizes, source_targets(sizes).checkpoint(), block_words, seed).select(
+        "row", "slot", "place", "first_word", "n_words")
+    whole = sizes.select("row", "size")
+    spaced = F.regexp_extract_all(text, F.lit(f"{SPACED_WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
+    cut = F.array_join(F.slice(spaced, (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int")), "")
+    return pieces.join(whole, "row").join(rows, "row").select(
+        F.col("doc").withField(text_col, F.when(F.col("n_words") == F.col("size"), text).otherwise(cut)).alias("doc"),
+        "slot", "place").select("doc.*", F.col("slot").alias("mix_slot"), F.col("place").alias("mix_place"))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of all documents by source."""
     return mixed_documents(read_table(spark, data_dir, "documents"))

@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, toleranc
     ``class_id`` is the smallest id that links lead to, ``text_id`` the smallest
     id with the same words and ``n_links`` the number of other texts that reach
     the similarity. Documents without words or id belong to no group: their
-    ``class_id`` and ``text_id`` are their own id. Ids must name one text each.
+    ``class_id`` and ``text_id`` are their own id. Ids must name one text each;
+    rows that repeat one count once as a text and each get the same result.
 
     Bands find a pair at the threshold with a probability of 0.99997 and closer
     ones almost surely; the tolerance bounds what early dropping may lose.
@@ -239,7 +240,9 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, toleranc
     sizes = groups.groupBy("label").agg(F.count("*").alias("size"))
     spread = in_tiles(groups.withColumnRenamed("node", "text_id").join(sizes, "label"), "label")
     members = stored(spread.join(sketch_of, "text_id"))
-    wanted = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).cast("binary").alias("text"))
+    texts_of = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).cast("binary").alias("text"))
+    wanted = texts_of.join(members.select("text_id").distinct(), "text_id", "left_semi").groupBy("text_id").agg(
+        F.first("text").alias("text"))
 
     def compare(table: pa.Table) -> pa.Table:
         hashes, out = WordHashes(), []
@@ -270,9 +273,17 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, toleranc
 
 
 def one_of_each_group(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with only the document of the smallest id from each group of near copies."""
+    """``docs`` with only the document of the smallest id from each group of near copies.
+
+    Of rows that repeat an id one stays; rows without an id all stay.
+    """
     copies = stored(near_duplicates(docs, id_col=id_col, **options).where(F.col(id_col) != F.col("class_id")).select(id_col))
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    repeated = stored(docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col))
+    kept = docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return kept
+    one_each = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return kept.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(one_each.select(*docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

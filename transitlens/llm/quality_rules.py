@@ -33,6 +33,7 @@ LADDER = {
     "share of repeated lines": ("n_dup_lines / n_lines", 0.8, 0.3),
     "share of words in repeated phrases": ("n_repeat_words / n_words", 0.5, 0.3),
 }
+COUNTS = ("n_words", "word_chars", "n_repeat_words", "n_lines", "n_dup_lines", "n_symbols", "n_exclamations")
 _PLACE = (1 << 31) - 1
 
 
@@ -69,7 +70,11 @@ def repeated_phrase_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with counts over every whole text; all are 0 for a null or empty text."""
+    """``docs`` with counts over every whole text; all are 0 for a null or empty text.
+
+    Repeated rows are measured one by one. A column of ``docs`` that has the name of a count is replaced.
+    """
+    docs = docs.drop(*COUNTS)
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     counts = let(spaced_words(text), lambda words: F.struct(
@@ -159,8 +164,11 @@ def judge(measured: DataFrame, levels: DataFrame, stratum_col: str = "lang") ->
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the certified rules keep, with their columns unchanged."""
-    measured = measure(docs.select(F.struct("*").alias("__row"), "doc_id", "lang", "text"))
+    """The documents that the certified rules keep, with their columns unchanged.
+
+    They are stored with their counts, as both the cutoffs and the verdicts need those.
+    """
+    measured = stored(measure(docs.select(F.struct("*").alias("__row"), "doc_id", "lang", "text")).drop("text"))
     levels = certified_levels(measured, labels)
     return judge(measured, levels).where("kept").select("__row.*")
 

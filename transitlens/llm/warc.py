@@ -122,18 +122,29 @@ def records_from(data: pa.NativeFile, start: int, stop: int, size: int) -> Itera
         at += 1 + place if place >= 0 else max(1, len(near) - len(_MAGIC) + 1)
 
 
+def _record_name(fields: dict[str, str], field: str) -> str | None:
+    """The record that a header names, without brackets and without the scheme of this library's own ids."""
+    return fields.get(field, "").strip("<>").removeprefix(_RECORD) or None
+
+
 def parse(content: bytes) -> tuple:
-    """A record's columns. The digest of a response is computed from its payload."""
+    """A record's columns, whoever wrote it and whatever its type.
+
+    The payload is what follows the HTTP header, or all of a record without one; its
+    digest is computed. A revisit has the length and digest that it states.
+    """
     head, _, body = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, rest = body[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    length = int(re.search(rb"(?i)^content-length: *(\d+)", http, re.MULTILINE)[1])
-    name = fields["WARC-Record-ID"][1 + len(_RECORD):-1] or None
-    if fields["WARC-Type"] == "revisit":
-        refers_to = fields["WARC-Refers-To"][1 + len(_RECORD):-1]
-        return (name, fields["WARC-Target-URI"], "revisit", refers_to, length,
-                fields["WARC-Payload-Digest"].removeprefix("sha256:"), None)
-    return name, fields["WARC-Target-URI"], "response", None, len(rest), hashlib.sha256(rest).hexdigest(), rest
+    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in pairs}
+    payload, http = body[:int(fields.get("content-length", len(body)))], b""
+    if payload.startswith(b"HTTP/"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    start = (_record_name(fields, "warc-record-id"), fields.get("warc-target-uri"), fields.get("warc-type", "").lower())
+    if start[2] == "revisit":
+        length = re.search(rb"(?i)^content-length: *(\d+)", http, re.MULTILINE)
+        return (*start, _record_name(fields, "warc-refers-to"), int(length[1]) if length else None,
+                fields.get("warc-payload-digest", "").removeprefix("sha256:") or None, None)
+    return *start, None, len(payload), hashlib.sha256(payload).hexdigest(), payload
 
 
 def read_archives(files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
