@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.llm.contamination import without_benchmark_text
-from transitlens.llm.mixing import mixed_documents
+from transitlens.llm.mixing import mixed_texts
 from transitlens.llm.ngram_join import one_of_each_group
 from transitlens.llm.quality_rules import keep_good_documents
 from transitlens.llm.credentials import redact_secrets
@@ -41,9 +41,8 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of the mix with ``size`` and ``taken``, the words that it has and that the mix takes, with repeats."""
-    taken = mixed_documents(docs).where("taken > 0").select("doc_id", "size", "taken")
-    return docs.drop("size", "taken").join(taken, "doc_id")
+    """The training mix: documents repeated and cut to the sources' targets, in the order of ``mix_slot`` and ``mix_place``."""
+    return mixed_texts(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 STAGES = [
