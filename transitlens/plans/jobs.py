@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.operators import activity, cleaning, crowding, dimensions, graph, quality, routing, walking
+from transitlens.operators import activity, cleaning, crowding, dimensions, graph, quality, regions, routing, walking
+from transitlens.operators.stops import busiest_stop_ids
 from transitlens.plans.common import model, read_feed
 from transitlens.schema import DIM_ROUTES, DIM_STOPS, GRAPH_EDGES, ROUTE_RISK, WAREHOUSE_SCHEMAS
 from transitlens.session import feed_workspace
@@ -180,6 +181,15 @@ def transfer_graph_build(stops: DataFrame, edges: DataFrame, root: str) -> dict[
     return stored
 
 
+def eta_region_build(stop_times: DataFrame, stop_areas: DataFrame, edges: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Store the fastest times across each planning area, and with their help those from the busiest stop to all others."""
+    spark = edges.sparkSession
+    parts = regions.Regions(edges, stop_areas)
+    times = regions.region_times(parts).checkpoint()
+    origin = busiest_stop_ids(stop_times, 1).select(F.col("stop_id").alias("origin"))
+    return slots.replace_tables(spark, {"region_times": times, "from_busiest_stop": regions.times_from(parts, times, origin)}, root)
+
+
 def feed_clean(feed: Feed, root: str) -> DataFrame:
     """Store clean feed tables and the rejected rows of each, all replaced together; rows by table and reason.
 
@@ -351,6 +361,13 @@ def transfer_graph_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _settled(transfer_graph_build(m.feed["stops"], m.edges, feed_workspace(spark, feed_dir, "transfer_graph_build"))["edges"])
 
 
+def eta_region_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store travel times across planning areas; one row for each pair of border stops."""
+    m = model(spark, feed_dir)
+    root = feed_workspace(spark, feed_dir, "eta_region_build")
+    return _settled(eta_region_build(m.feed["stop_times"], m.feed["stop_areas"], m.edges, root)["region_times"])
+
+
 def feed_clean_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store clean tables and a quarantine; rows by table and reason."""
     return feed_clean(read_feed(spark, feed_dir, CLEAN_SOURCES), feed_workspace(spark, feed_dir, "feed_clean"))
