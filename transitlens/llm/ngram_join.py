@@ -240,9 +240,9 @@ def near_duplicates(docs: DataFrame, *, similarity: float = SIMILARITY, toleranc
     sizes = groups.groupBy("label").agg(F.count("*").alias("size"))
     spread = in_tiles(groups.withColumnRenamed("node", "text_id").join(sizes, "label"), "label")
     members = stored(spread.join(sketch_of, "text_id"))
-    texts_of = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).cast("binary").alias("text"))
-    wanted = texts_of.join(members.select("text_id").distinct(), "text_id", "left_semi").groupBy("text_id").agg(
-        F.first("text").alias("text"))
+    wanted = docs.select(F.col(id_col).alias("text_id"), F.col(text_col).cast("binary").alias("text"))
+    if not sketched.where("id is not null").groupBy("id").count().where("count > 1").isEmpty():
+        wanted = wanted.groupBy("text_id").agg(F.first("text").alias("text"))
 
     def compare(table: pa.Table) -> pa.Table:
         hashes, out = WordHashes(), []

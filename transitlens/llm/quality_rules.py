@@ -166,9 +166,10 @@ def judge(measured: DataFrame, levels: DataFrame, stratum_col: str = "lang") ->
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the certified rules keep, with their columns unchanged.
 
-    They are stored with their counts, as both the cutoffs and the verdicts need those.
+    They are measured twice, for the cutoffs and for the verdicts, as counting again
+    costs less than storing all texts.
     """
-    measured = stored(measure(docs.select(F.struct("*").alias("__row"), "doc_id", "lang", "text")).drop("text"))
+    measured = measure(docs.select(F.struct("*").alias("__row"), "doc_id", "lang", "text"))
     levels = certified_levels(measured, labels)
     return judge(measured, levels).where("kept").select("__row.*")
 
