@@ -66,13 +66,18 @@ class Model:
     def peak(self) -> DataFrame:
         return crowding.peak_stop_times(self.fact, self.dim_trips, self.dim_routes)
 
+    @cached_property
+    def stored_peak(self) -> DataFrame:
+        """The peak calls, checkpointed: pairing them reads them twice, and parsing times costs more than that."""
+        return self.peak.checkpoint(eager=True)
+
     @cached_property
     def headways(self) -> DataFrame:
-        return crowding.headways(self.peak)
+        return crowding.headways(self.stored_peak)
 
     @cached_property
     def headways_split(self) -> DataFrame:
-        return crowding.headways_split(self.peak)
+        return crowding.headways_split(self.stored_peak)
 
     @cached_property
     def route_stats(self) -> DataFrame:

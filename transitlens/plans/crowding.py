@@ -46,14 +46,14 @@ def top_risk_routes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def network_median_wait(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Median over routes of the mean peak headway."""
-    return crowding.network_median_wait(model(spark, feed_dir).route_risk)
+    return crowding.network_median_wait(model(spark, feed_dir).route_stats)
 
 
 def crowding_stage_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Row counts of the crowding stages."""
     m = model(spark, feed_dir)
     return crowding.stage_counts(
-        [("peak_rows", m.peak), ("headways", m.headways), ("routes_scored", m.route_risk)]
+        [("peak_rows", m.stored_peak), ("headways", m.headways), ("routes_scored", m.route_stats)]
     )
 
 
