@@ -7,6 +7,8 @@ alike at every latitude. A cube with very many stops is split into parts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ CUBE_PART = 2_000
 _CUBE = ["cx", "cy", "cz"]
 
 
-def stop_positions(stops: DataFrame) -> DataFrame:
-    """Distinct ``stop_id``, ``lat`` and ``lon``; a null coordinate or (0, 0) is no position."""
-    return stops.select("stop_id", F.col("stop_lat").alias("lat"), F.col("stop_lon").alias("lon")).where(
+def stop_positions(stops: DataFrame, *more: str) -> DataFrame:
+    """Distinct ``stop_id``, ``lat``, ``lon`` and ``more`` columns; a null coordinate or (0, 0) is no position."""
+    return stops.select("stop_id", F.col("stop_lat").alias("lat"), F.col("stop_lon").alias("lon"), *more).where(
         "stop_id is not null and lat is not null and lon is not null and not (lat = 0 and lon = 0)").distinct()
 
 
@@ -31,28 +33,36 @@ def great_circle_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, l
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
 
 
-def walk_edges(stops: DataFrame, *, walk_m: float = DEFAULT_WALK_M, speed: float = DEFAULT_SPEED_M_S,
-               cube_part: int = CUBE_PART) -> DataFrame:
-    """``source``, ``target`` and ``weight`` in seconds for every ordered pair of different stops within ``walk_m``.
+def near_pairs(placed: DataFrame, metres: float, *, same: Sequence[str] = (), cube_part: int = CUBE_PART) -> DataFrame:
+    """``source``, ``target`` and ``metres`` for every ordered pair of different stops at most that far apart.
 
-    Of several positions of a stop id, the nearest ones count.
+    ``placed`` holds ``stop_id``, ``lat``, ``lon`` and the columns ``same``, in which both
+    stops must agree. Of several positions of a stop id, the nearest ones count.
     """
     lat, lon = F.radians("lat"), F.radians("lon")
     globe = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     # A chord is no longer than its arc; the small addition covers rounding at the border of a cube.
-    cubes = [F.floor(x * F.lit(EARTH_RADIUS_M / (walk_m * 1.000001 + 0.001))).alias(c) for x, c in zip(globe, _CUBE, strict=True)]
-    placed = stop_positions(stops).select("stop_id", "lat", "lon", *cubes).checkpoint()
-    parts = placed.groupBy(*_CUBE).agg(F.ceil(F.count(F.lit(1)) / F.lit(cube_part)).alias("parts"))
-    near = placed.select(F.col("stop_id").alias("target"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *_CUBE).join(
-        parts, _CUBE).withColumn("part", F.pmod(F.xxhash64("target", "lat2", "lon2"), "parts")).drop("parts")
-    around = placed.select(F.col("stop_id").alias("source"), "lat", "lon", *[
+    cubes = [F.floor(x * F.lit(EARTH_RADIUS_M / (metres * 1.000001 + 0.001))).alias(c) for x, c in zip(globe, _CUBE, strict=True)]
+    keys = [*same, *_CUBE]
+    placed = placed.select("stop_id", "lat", "lon", *same, *cubes).checkpoint()
+    parts = placed.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(cube_part)).alias("parts"))
+    near = placed.select(F.col("stop_id").alias("target"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), *keys).join(
+        parts, keys).withColumn("part", F.pmod(F.xxhash64("target", "lat2", "lon2"), "parts")).drop("parts")
+    around = placed.select(F.col("stop_id").alias("source"), "lat", "lon", *same, *[
         F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)).alias(c) if c == "cx" else F.col(c) for c in _CUBE])
     for c in ("cy", "cz"):
         around = around.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
-    around = around.join(parts, _CUBE).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
+    around = around.join(parts, keys).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
     distance = great_circle_m("lat", "lon", "lat2", "lon2")
-    return around.join(near, [*_CUBE, "part"]).where(F.col("source") != F.col("target")).withColumn("metres", distance).where(
-        F.col("metres") <= walk_m).groupBy("source", "target").agg((F.min("metres") / F.lit(float(speed))).alias("weight"))
+    return around.join(near, [*keys, "part"]).where(F.col("source") != F.col("target")).withColumn("metres", distance).where(
+        F.col("metres") <= metres).groupBy("source", "target").agg(F.min("metres").alias("metres"))
+
+
+def walk_edges(stops: DataFrame, *, walk_m: float = DEFAULT_WALK_M, speed: float = DEFAULT_SPEED_M_S,
+               cube_part: int = CUBE_PART) -> DataFrame:
+    """``source``, ``target`` and ``weight`` in seconds for every ordered pair of different stops within ``walk_m``."""
+    pairs = near_pairs(stop_positions(stops), walk_m, cube_part=cube_part)
+    return pairs.select("source", "target", (F.col("metres") / F.lit(float(speed))).alias("weight"))
 
 
 def with_walks(edges: DataFrame, walks: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.operators import graph, routing
+from transitlens.operators import changes, graph, places, routing
+from transitlens.operators.stops import busiest_stop_ids
 from transitlens.plans.common import model
 
 
@@ -94,6 +95,25 @@ def eta_from_busiest_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
     return routing.eta_from_busiest_stop(m.feed["stop_times"], m.edges, m.vertices)
 
 
+def fewest_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Journeys from the busiest stop to every stop, from the fewest changes of route to the fastest."""
+    m = model(spark, feed_dir)
+    hops = m.hops.checkpoint(eager=True)
+    edges = changes.route_edges(hops, m.feed["trips"], graph.graph_edges(hops))
+    return changes.fewest_changes(edges, busiest_stop_ids(m.feed["stop_times"], 1).select("stop_id"))
+
+
+def misplaced_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stops that no bus could reach or leave in the scheduled time, by their coordinates."""
+    m = model(spark, feed_dir)
+    return places.misplaced_stops(m.edges, m.feed["stops"])
+
+
+def stop_places(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The place of each stop id: near stops of the same name."""
+    return places.stop_places(model(spark, feed_dir).feed["stops"])
+
+
 def hub_eta_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Travel time matrix among the 20 busiest stops."""
     m = model(spark, feed_dir)
