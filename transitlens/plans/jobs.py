@@ -19,7 +19,7 @@ from transitlens.operators import activity, cleaning, crowding, dimensions, grap
 from transitlens.operators.stops import busiest_stop_ids
 from transitlens.plans.common import model, read_feed
 from transitlens.schema import DIM_ROUTES, DIM_STOPS, GRAPH_EDGES, ROUTE_RISK, WAREHOUSE_SCHEMAS
-from transitlens.session import feed_workspace
+from transitlens.session import feed_workspace, files_version
 from transitlens.sources import exports, slots, warehouse
 from transitlens.sources.feed import Feed
 
@@ -383,9 +383,7 @@ def fact_stop_times_stream_query(spark: SparkSession, feed_dir: str) -> DataFram
     from transitlens.streaming.fact_stream import load_fact_incrementally
 
     source = f"{feed_dir.rstrip('/')}/stop_times*.parquet"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
-    version = files.select(F.hex(F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0)))).first()[0]
-    root = feed_workspace(spark, feed_dir, "fact_stop_times_stream", version)
+    root = feed_workspace(spark, feed_dir, "fact_stop_times_stream", files_version(spark, source))
     return load_fact_incrementally(
         spark, source, f"{root}/fact_stop_times", f"{root}/_checkpoint"
     )

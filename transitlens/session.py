@@ -13,6 +13,7 @@ import re
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs are designed for: adaptive execution (partition coalescing,
 # skew-join splitting, runtime broadcast choice) and UTC so no time zone enters.
@@ -70,3 +71,9 @@ def feed_workspace(spark: SparkSession, feed_dir: str, *parts: str) -> str:
     slug = re.sub(r"[^A-Za-z0-9._-]+", "_", os.path.basename(clean)) or "feed"
     digest = hashlib.sha1(clean.encode("utf-8")).hexdigest()[:10]
     return "/".join([shared_dir(spark), "transitlens", f"{slug}-{digest}", *parts])
+
+
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """A name made from the paths, sizes and dates of all files under ``paths``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.select(F.hex(F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0)))).first()[0]
