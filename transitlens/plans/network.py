@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.operators import changes, graph, places, routing
+from transitlens.operators import changes, graph, places, reach, routing
 from transitlens.operators.stops import busiest_stop_ids
 from transitlens.plans.common import model
 
@@ -114,6 +114,12 @@ def stop_places(spark: SparkSession, feed_dir: str) -> DataFrame:
     return places.stop_places(model(spark, feed_dir).feed["stops"])
 
 
+def stop_reach_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """For every stop, how many stops it reaches and with how many it is linked both ways."""
+    m = model(spark, feed_dir)
+    return reach.stop_reach_counts(m.vertices, m.edges)
+
+
 def hub_eta_matrix(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Travel time matrix among the 20 busiest stops."""
     m = model(spark, feed_dir)

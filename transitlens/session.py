@@ -11,8 +11,9 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Settings the jobs are designed for: adaptive execution (partition coalescing,
@@ -73,6 +74,17 @@ def feed_workspace(spark: SparkSession, feed_dir: str, *parts: str) -> str:
     return "/".join([shared_dir(spark), "transitlens", f"{slug}-{digest}", *parts])
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` written under the shared folder and read back, for loops with many rounds of joins.
+
+    A checkpoint keeps the size that was estimated for its plan, which grows with
+    every join until planning fails. A written table has its real size.
+    """
+    path = f"{shared_dir(rows.sparkSession)}/transitlens/rounds/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def files_version(spark: SparkSession, *paths: str) -> str:
     """A name made from the paths, sizes and dates of all files under ``paths``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
