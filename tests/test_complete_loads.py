@@ -12,7 +12,7 @@ from conftest import hand_frames
 from transitlens.operators.shortest_paths import shortest_path_pairs
 from transitlens.plans import jobs, service
 from transitlens.sources.feed import load_feed
-from transitlens.streaming.fact_stream import start_fact_stream
+from transitlens.streaming.fact_stream import follow_stop_times, start_fact_stream
 
 CALL = "trip_id bigint, arrival_time string, departure_time string, stop_id bigint, stop_sequence int"
 
@@ -41,6 +41,36 @@ def test_stream_query_follows_a_replaced_file(spark, scratch):
     assert [r["trip_id"] for r in jobs.fact_stop_times_stream_query(spark, scratch).collect()] == [9]
 
 
+def test_followed_files_are_loaded_one_by_one(spark, scratch):
+    def put(name, *trips):
+        rows = [(trip, "07:00:00", "07:00:00", 1, 1) for trip in trips]
+        spark.createDataFrame(rows, CALL).coalesce(1).write.parquet(f"{scratch}/made/{name}-{len(trips)}")
+        made = next(f for f in os.listdir(f"{scratch}/made/{name}-{len(trips)}") if f.endswith(".parquet"))
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        os.replace(f"{scratch}/made/{name}-{len(trips)}/{made}", f"{scratch}/in/{name}.parquet")
+
+    def load():
+        rows = follow_stop_times(spark, f"{scratch}/in/*.parquet", f"{scratch}/out", f"{scratch}/ck").collect()
+        written = {(folder, f) for folder, _, files in os.walk(f"{scratch}/out") for f in files if f.endswith(".parquet")}
+        return sorted(r["trip_id"] for r in rows), written
+
+    put("a", 1, 1)
+    put("b", 2)
+    trips, before = load()
+    assert trips == [1, 1, 2]
+    put("c", 3)
+    trips, added = load()
+    assert trips == [1, 1, 2, 3]
+    assert before < added and len(added) == 3
+    put("a", 4, 5, 6)
+    trips, replaced = load()
+    assert trips == [2, 3, 4, 5, 6]
+    assert len(replaced & added) == 2 and len(replaced) == 3
+    assert load() == (trips, replaced)
+    os.replace(f"{scratch}/in/b.parquet", f"{scratch}/made/b.parquet")
+    assert load() == ([3, 4, 5, 6], replaced)
+
+
 def test_queries_read_only_the_tables_they_need(spark, scratch):
     write_tables(spark, scratch, "stops")
     assert service.dim_stops(spark, scratch).count() == 5

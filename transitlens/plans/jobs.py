@@ -19,7 +19,7 @@ from transitlens.operators import activity, cleaning, crowding, dimensions, grap
 from transitlens.operators.stops import busiest_stop_ids
 from transitlens.plans.common import model, read_feed
 from transitlens.schema import DIM_ROUTES, DIM_STOPS, GRAPH_EDGES, ROUTE_RISK, WAREHOUSE_SCHEMAS
-from transitlens.session import feed_workspace, files_version
+from transitlens.session import feed_workspace
 from transitlens.sources import exports, slots, warehouse
 from transitlens.sources.feed import Feed
 
@@ -376,14 +376,12 @@ def feed_clean_query(spark: SparkSession, feed_dir: str) -> DataFrame:
 def fact_stop_times_stream_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the fact table from the feed's stop-time files as a stream; the stored rows.
 
-    The stream's output and checkpoint live in the feed's workspace under a name
-    made from the files' sizes and dates. A rerun over the same files resumes; a
-    replaced or added file is loaded into a new output, with all the others.
+    Output and checkpoint live in the feed's workspace, so a rerun reads only files
+    that were added or replaced since.
     """
-    from transitlens.streaming.fact_stream import load_fact_incrementally
+    from transitlens.streaming.fact_stream import follow_stop_times
 
-    source = f"{feed_dir.rstrip('/')}/stop_times*.parquet"
-    root = feed_workspace(spark, feed_dir, "fact_stop_times_stream", files_version(spark, source))
-    return load_fact_incrementally(
-        spark, source, f"{root}/fact_stop_times", f"{root}/_checkpoint"
+    root = feed_workspace(spark, feed_dir, "fact_stop_times_stream")
+    return follow_stop_times(
+        spark, f"{feed_dir.rstrip('/')}/stop_times*.parquet", f"{root}/followed_facts", f"{root}/_followed_checkpoint"
     )
