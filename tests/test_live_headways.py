@@ -6,7 +6,7 @@ import itertools
 import random
 
 from transitlens.plans import timetable
-from transitlens.streaming.live_headways import read_live_headways, start_live_headways
+from transitlens.streaming.live_headways import PARTS, read_live_headways, start_live_headways
 
 CALL = "trip_id bigint, stop_id bigint, arrival_sec bigint"
 
@@ -44,3 +44,12 @@ def test_stream_over_a_feed_equals_the_batch(spark, data_dir):
     got = timetable.live_headways(spark, feed).collect()
     want = gaps([tuple(r) for r in m.fact.select("trip_id", "stop_id", "arrival_sec").collect()], [tuple(r) for r in running.collect()])
     assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_few_states_for_many_series(spark, scratch):
+    spark.range(3000).selectExpr("id as trip_id", "id % 1000 as stop_id", "36000 + id as arrival_sec").write.parquet(f"{scratch}/in")
+    running = spark.range(3000).selectExpr("id as trip_id", "id % 1000 div 10 as route_id")
+    query = start_live_headways(spark.readStream.schema(CALL).parquet(f"{scratch}/in"), running, f"{scratch}/out", f"{scratch}/ck")
+    query.awaitTermination()
+    assert read_live_headways(spark, f"{scratch}/out").count() == 2000
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= PARTS
