@@ -87,3 +87,11 @@ def test_headways_and_hops_agree_with_hot_series_split(spark):
         plain_hops = Counter(tuple(r) for r in graph.stop_hops(m.fact).collect())
         split_hops = Counter(tuple(r) for r in graph.stop_hops(m.fact, hot_rows=0).collect())
         assert plain_hops == split_hops and plain_hops
+
+
+def test_tasks_have_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_ROWS", 50)
+    df = spark.range(3000).selectExpr("id % 600 as g", "id as t")
+    got = neighbour_in_group(df, ["g"], [F.col("t").asc()], {"t": "before"}, "found")
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 150

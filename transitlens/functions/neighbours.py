@@ -20,7 +20,8 @@ only the groups above a row threshold down a second path:
 The threshold is a fixed number of rows, so no task ever gets a larger group.
 The keys of hot groups are stored in the shared folder, where Spark sees their
 size and broadcasts them only if they are few. When no group is hot the plan is
-the plain window.
+the plain window. Its rows are dealt to as many tasks as keep each below a fixed
+number of rows: compressed shuffle sizes say little about the memory for a sort.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions.ranking import global_row_number
@@ -37,6 +38,8 @@ from transitlens.session import shared_dir
 
 # A group above this many rows is split across tasks instead of sorted by one task.
 HOT_GROUP_ROWS = 2_000_000
+# Rows that one task sorts on average.
+TASK_ROWS = 500_000
 # Copies of one repeated row are generated in chunks of at most this many rows per task.
 COPY_CHUNK_ROWS = 100_000
 
@@ -46,14 +49,24 @@ _CHUNK = "__tl_chunk"
 _COPIES = "__tl_copies"
 
 
-def hot_group_keys(df: DataFrame, group: Sequence[str], min_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
-    """Keys of the groups of more than ``min_rows`` rows, as a stored table, or None if there are none."""
-    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias(_N))
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """Tasks for ``rows`` rows of ``df``: at least one for each core, and enough for :data:`TASK_ROWS`."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+
+def _sizes(df: DataFrame, group: Sequence[str], min_rows: int) -> tuple[DataFrame | None, int]:
+    seen = Observation()
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias(_N)).observe(seen, F.sum(_N).alias("rows"))
     keys = sizes.where(F.col(_N) > F.lit(int(min_rows))).select(*group)
     path = f"{shared_dir(df.sparkSession)}/hot-groups-{uuid.uuid4().hex}"
     keys.write.parquet(path)
     stored = df.sparkSession.read.schema(keys.schema).parquet(path)
-    return None if stored.isEmpty() else stored
+    return None if stored.isEmpty() else stored, seen.get["rows"] or 0
+
+
+def hot_group_keys(df: DataFrame, group: Sequence[str], min_rows: int = HOT_GROUP_ROWS) -> DataFrame | None:
+    """Keys of the groups of more than ``min_rows`` rows, as a stored table, or None if there are none."""
+    return _sizes(df, group, min_rows)[0]
 
 
 def _key_match(group: Sequence[str], prefix: str) -> Column:
@@ -72,14 +85,15 @@ def neighbour_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Colu
     """
     if direction not in ("previous", "next"):
         raise ValueError(f"direction must be 'previous' or 'next', not {direction!r}")
-    hot = hot_group_keys(df, group, min_hot_rows)
+    hot, rows = _sizes(df, group, min_hot_rows)
+    tasks = tasks_for(df, rows)
     if hot is None:
-        return _by_window(df, group, order, fields, found, direction)
+        return _by_window(df.repartition(tasks, *group), group, order, fields, found, direction)
     hot = hot.toDF(*[f"__tl_hk{i}" for i in range(len(group))])
     match = _key_match(group, "__tl_hk")
     cold = df.join(hot, match, "left_anti")
     split = df.join(hot, match, "left_semi")
-    return _by_window(cold, group, order, fields, found, direction).unionByName(
+    return _by_window(cold.repartition(tasks, *group), group, order, fields, found, direction).unionByName(
         _by_row_number(split, group, order, fields, found, direction)
     )
 
