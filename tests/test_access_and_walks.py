@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from transitlens.operators import access, cleaning, walking
@@ -46,6 +48,19 @@ def test_access(spark, seed, scan_links):
     assert {r[0]: r[1] for r in got.collect()} == want
 
 
+def test_scan_of_many_origins_in_little_time():
+    """A busy hour is gone through once for thousands of origins, not once for each few of them."""
+    draw, stops, links = np.random.default_rng(5), 3_000, 60_000
+    source, target = draw.integers(0, stops, (2, links))
+    leaves = draw.integers(0, 3_000, links)
+    begun = time.process_time()
+    rides = access.Rides(source, target, leaves, leaves + draw.integers(0, 600, links))
+    reached = access.reached_stops(rides, np.ones(stops, bool), np.arange(stops))
+    assert time.process_time() - begun < 10
+    assert reached.min() >= 1 and reached.max() <= stops
+    assert rides.seats < links / 2
+
+
 def test_trips_on_first_date(spark):
     dates = spark.createDataFrame([("20260102", "x"), ("20260101", "y"), ("20260101", "z")], "service_date string, service_id string")
     trips = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z"), (3, "x"), (4, None)], "trip_id bigint, service_id string")
