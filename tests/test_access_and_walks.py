@@ -6,11 +6,13 @@ import math
 import random
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from transitlens.operators import access, cleaning, walking
+from transitlens.session import shared_dir
 from transitlens.sources import slots
 
 
@@ -137,3 +139,17 @@ def test_tables_are_replaced_together(spark, scratch):
     with pytest.raises(Exception, match="broken"):
         slots.replace_tables(spark, {"x": spark.range(9), "y": spark.range(1).selectExpr("raise_error('broken') as id")}, scratch)
     assert spark.read.parquet(f"{slots.current_folder(spark, scratch)}/x").count() == 2
+
+
+def test_rows_are_sorted_out_in_little_space(spark):
+    """What is stored on the way takes a few bytes for each row, as large feeds pass through it several times."""
+    folder, rows = Path(shared_dir(spark)), 100_000
+    table = spark.range(rows).selectExpr("id as trip_id", "id % 40 as stop_sequence", "'08:00:00' as arrival_time")
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    parts = cleaning.sort_out(table, ["trip_id", "stop_sequence"], times=("arrival_time",))
+    assert stored() - before < 13 * rows
+    assert parts.clean.count() == rows and parts.quarantine.isEmpty()
