@@ -98,6 +98,31 @@ def test_faster_of_ride_and_walk(spark):
         (1, 2, 30.0, "walk"), (2, 1, 10.0, "ride"), (3, 3, 5.0, "ride"), (4, 5, 7.0, "ride"), (5, 4, 8.0, "walk")}
 
 
+def _reach(edges, start):
+    seen, todo = {start}, [start]
+    while todo:
+        todo = [b for a, b in edges if a in todo and b not in seen]
+        seen.update(todo)
+    return seen
+
+
+def test_dense_stops_are_joined_by_few_edges(spark):
+    """Paths are looked for among few edges, however many stops lie within a walk of each other."""
+    draw = random.Random(8)
+    rows = [(k, 18.5 + draw.uniform(-.001, .001) + k % 4 * .004, 73.8 + draw.uniform(-.001, .001)) for k in range(200)]
+    rows += [(1, 18.6, 73.8), (300, 18.6, 73.8001), (301, 18.7, 73.8), (302, None, 73.8), (5, 18.5, 73.8)]
+    stops = spark.createDataFrame(rows, "stop_id bigint, stop_lat double, stop_lon double")
+    rides = [(0, 1, 60.0), (4, 8, 1.0), (8, 4, 1.0), (8, 12, 900.0), (2, 301, 9.0), (302, 3, 5.0), (7, 7, 3.0)]
+    edges = spark.createDataFrame(rides, "source bigint, target bigint, weight double")
+    extended = walking.extended_edges(edges, stops).cache()
+    got = sorted(map(tuple, extended.collect()))
+    assert got == sorted(map(tuple, walking.with_walks(edges, walking.walk_edges(stops)).collect()))
+    few = {(r[0], r[1]) for r in walking.joined_by_walks(extended, stops).collect()}
+    assert len(few) < 800 < 5_000 < len(got)
+    for start in (0, 1, 2, 3, 300, 301, 302):
+        assert _reach(few, start) == _reach({r[:2] for r in got}, start)
+
+
 # Made-up feed with faults: repeats, keys with different rows, missing parents and bad times.
 FAULTY = {
     "stops": ("stop_id bigint, stop_name string", [(1, "a"), (1, "a"), (2, "b"), (2, None), (2, "b"), (3, None), (3, None), (4, "d")]),

@@ -19,7 +19,7 @@ from transitlens.operators import activity, cleaning, crowding, dimensions, grap
 from transitlens.operators.stops import busiest_stop_ids
 from transitlens.plans.common import model, read_feed
 from transitlens.schema import DIM_ROUTES, DIM_STOPS, GRAPH_EDGES, ROUTE_RISK, WAREHOUSE_SCHEMAS
-from transitlens.session import feed_workspace
+from transitlens.session import feed_workspace, written
 from transitlens.sources import exports, slots, warehouse
 from transitlens.sources.feed import Feed
 
@@ -169,16 +169,19 @@ def eta_graph_build(spark: SparkSession, layout: Layout, seed: int = routing.DEF
 
 
 def transfer_graph_build(stops: DataFrame, edges: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Store the stop graph with short walks added, and how many sampled stop pairs have a path with and without them."""
+    """Store the stop graph with short walks added, and how many sampled stop pairs have a path with and without them.
+
+    The returned edges are a copy, so they stay readable after a rerun replaces the stored ones.
+    """
     spark = edges.sparkSession
-    extended = walking.with_walks(edges, walking.walk_edges(stops)).checkpoint()
+    extended = written(walking.extended_edges(edges, stops))
     pairs = routing.sample_stop_pairs(stops).checkpoint()
     shares = [routing.reachability_rate(routing.eta_pairs(graph_edges, stops, pairs, with_path=False)).withColumn("walks", F.lit(walks))
-              for walks, graph_edges in ((False, edges), (True, extended))]
+              for walks, graph_edges in ((False, edges), (True, walking.joined_by_walks(extended, stops)))]
     stored = slots.replace_tables(spark, {"edges": extended, "reachability": shares[0].unionByName(shares[1])}, root)
     for row in stored["reachability"].collect():
         log.info("sampled pairs with a path: %s", row.asDict())
-    return stored
+    return stored | {"edges": extended}
 
 
 def eta_region_build(stop_times: DataFrame, stop_areas: DataFrame, edges: DataFrame, root: str) -> dict[str, DataFrame]:
@@ -358,7 +361,7 @@ def edge_list_graph_query(spark: SparkSession, feed_dir: str) -> DataFrame:
 def transfer_graph_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Build and store the stop graph with short walks; its edges."""
     m = model(spark, feed_dir)
-    return _settled(transfer_graph_build(m.feed["stops"], m.edges, feed_workspace(spark, feed_dir, "transfer_graph_build"))["edges"])
+    return transfer_graph_build(m.feed["stops"], m.edges, feed_workspace(spark, feed_dir, "transfer_graph_build"))["edges"]
 
 
 def eta_region_build_query(spark: SparkSession, feed_dir: str) -> DataFrame:
