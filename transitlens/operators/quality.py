@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from transitlens.functions.service_time import SECONDS_PER_DAY, service_seconds
+from transitlens.session import written
 from transitlens.sources.feed import Feed
 
 # Keys that should be unique in a feed: table name and key columns.
@@ -36,6 +37,10 @@ FEED_REFERENCES: tuple[tuple[str, str, str, str, bool], ...] = (
 )
 
 
+# Up to this many key values are sent to every executor: about 100 MB.
+BROADCAST_KEYS = 4_000_000
+
+
 def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -111,23 +116,13 @@ def null_counts(feed: Feed) -> DataFrame:
 
 
 def table_profile(feed: Feed, name: str) -> DataFrame:
-    """Per stored column of a table: position, missing values, and the table's rows and surplus rows.
-
-    One grouping gives all three audit figures of a table: rows are grouped by
-    every stored column with their copy count (repeats combine map-side), and
-    row, surplus and missing-value counts are sums over the groups weighted by
-    copies, so the table is scanned and shuffled once.
-    """
+    """Per stored column of a table: position, missing values, and the table's rows and surplus rows."""
     df = feed.stored(name)
     cols = df.columns
-    grouped = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("__tl_copies"))
-    copies = F.col("__tl_copies")
-    counts = grouped.agg(
-        *[F.coalesce(F.sum(F.when(_is_missing(grouped, c), copies)), F.lit(0)).alias(f"n{i}")
-          for i, c in enumerate(cols)],
-        F.coalesce(F.sum(copies), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(copies - F.lit(1)), F.lit(0)).alias("surplus"),
-    )
+    counts = df.agg(
+        *[F.count_if(_is_missing(df, c)).alias(f"n{i}") for i, c in enumerate(cols)],
+        F.count(F.lit(1)).alias("rows"),
+    ).withColumn("surplus", surplus_rows(_maybe_repeated(df, dict(FEED_KEYS).get(name, ()))))
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.col(f"n{i}").alias("nulls"))
         for i, c in enumerate(cols)
@@ -144,6 +139,32 @@ def table_profile(feed: Feed, name: str) -> DataFrame:
     )
 
 
+def _key_groups(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` and ``different`` values of ``columns``, grouped by the first of them.
+
+    Rows with the same first value often stand together, as the calls of a trip do. They
+    become one row before the shuffle, which takes a fraction of the space.
+    """
+    first, *others = [F.col(f"`{c}`") for c in columns]
+    # A value in a structure counts also when it is null.
+    different = F.size(F.collect_set(F.struct(*others))) if others else F.lit(1)
+    return df.groupBy(first).agg(F.count(F.lit(1)).alias("__tl_rows"), different.cast("bigint").alias("__tl_different"))
+
+
+def _maybe_repeated(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` that can have a copy: those where a value of ``key`` stands more than once.
+
+    With few such values only their rows are compared as a whole; otherwise all rows are.
+    """
+    if not key or not set(key) <= set(df.columns):
+        return df
+    groups = _key_groups(df, key)
+    repeated = written(groups.where("__tl_rows > __tl_different").select(F.col(f"`{key[0]}`").alias("__tl_key")))
+    if repeated.count() > BROADCAST_KEYS:
+        return df
+    return df.join(F.broadcast(repeated), F.col(f"`{key[0]}`").eqNullSafe(F.col("__tl_key")), "left_semi")
+
+
 def surplus_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """Scalar subquery: rows minus distinct rows over ``columns`` (all by default).
 
@@ -151,8 +172,10 @@ def surplus_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     grouping gives both figures; it combines repeats map-side, so a hot
     repeated row is collapsed before the shuffle.
     """
-    cols = list(columns) if columns else df.columns
-    grouped = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("copies"))
+    if columns:
+        surplus = F.sum(F.col("__tl_rows") - F.col("__tl_different"))
+        return _key_groups(df, columns).select(F.coalesce(surplus, F.lit(0)).cast("bigint")).scalar()
+    grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.select(F.coalesce(F.sum(F.col("copies") - F.lit(1)), F.lit(0)).cast("bigint")).scalar()
 
 
@@ -166,7 +189,7 @@ def duplicate_rows(feed: Feed) -> DataFrame:
     parts = [
         _one_row(spark, [
             F.lit(name).alias("table_name"),
-            surplus_rows(feed.stored(name)).alias("duplicates"),
+            surplus_rows(_maybe_repeated(feed.stored(name), dict(FEED_KEYS).get(name, ()))).alias("duplicates"),
         ])
         for name in feed.names()
     ]
