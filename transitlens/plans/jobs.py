@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.operators import activity, cleaning, crowding, dimensions, graph, quality, regions, routing, walking
@@ -59,6 +59,8 @@ class CrowdingReport:
     risk: DataFrame
     top: DataFrame
     median_wait: DataFrame
+    peak: DataFrame
+    headway_rows: int
 
 
 @dataclass
@@ -122,8 +124,11 @@ def crowding_risk_report(spark: SparkSession, layout: Layout, top_n: int = 10) -
     one; the returned frames read the stored table back.
     """
     wh = warehouse.read_warehouse(spark, layout.warehouse)
-    peak = crowding.peak_stop_times(wh["fact_stop_times"], wh["dim_trips"], wh["dim_routes"])
-    risk = crowding.route_risk(crowding.route_headway_stats(crowding.headways(peak)))
+    # Pairing the calls reads them twice, and so do reports on the run.
+    peak = written(crowding.peak_stop_times(wh["fact_stop_times"], wh["dim_trips"], wh["dim_routes"]))
+    seen = Observation()
+    headways = crowding.headways(peak).observe(seen, F.count(F.lit(1)).alias("rows"))
+    risk = crowding.route_risk(crowding.route_headway_stats(headways))
     path = warehouse.table_path(layout.warehouse, RISK_TABLE)
     risk.orderBy("risk_rank").write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path).select(*[c for c, _ in ROUTE_RISK])
@@ -132,6 +137,8 @@ def crowding_risk_report(spark: SparkSession, layout: Layout, top_n: int = 10) -
         risk=stored,
         top=crowding.top_risk_routes(stored, top_n),
         median_wait=crowding.network_median_wait(stored),
+        peak=peak,
+        headway_rows=seen.get["rows"],
     )
     for row in report.top.collect():
         log.info("risk rank %s: %s", row["risk_rank"], row.asDict())
@@ -150,14 +157,15 @@ def eta_graph_build(spark: SparkSession, layout: Layout, seed: int = routing.DEF
     hops = graph.stop_hops(wh["fact_stop_times"])
     edges_path = warehouse.table_path(layout.warehouse, EDGE_TABLE)
     nodes_path = warehouse.table_path(layout.warehouse, NODE_TABLE)
-    graph.graph_edges(hops).select(*[c for c, _ in GRAPH_EDGES]).write.mode("overwrite").parquet(edges_path)
+    found = written(graph.graph_edges(hops))
+    found.select(*[c for c, _ in GRAPH_EDGES]).write.mode("overwrite").parquet(edges_path)
     wh["dim_stops"].write.mode("overwrite").parquet(nodes_path)
     edges = spark.read.parquet(edges_path)
     nodes = spark.read.parquet(nodes_path)
     exports.write_export(edges, layout.export(EDGE_TABLE))
     exports.write_export(nodes, layout.export(NODE_TABLE))
     vertices = graph.graph_vertices(nodes, edges)
-    summary = hops.agg(F.count(F.lit(1)).alias("hops")).select(
+    summary = found.agg(F.coalesce(F.sum("observations"), F.lit(0)).alias("hops")).select(
         "hops",
         edges.select(F.count(F.lit(1))).scalar().alias("edges"),
         vertices.select(F.count(F.lit(1))).scalar().alias("nodes"),
@@ -215,21 +223,21 @@ def full_feed_refresh(spark: SparkSession, feed_dir: str, layout: Layout) -> Dat
     run_feed_audit(feed, layout).collect()
     build_star_schema(feed, layout).collect()
     risk = crowding_risk_report(spark, layout)
-    eta_graph_build(spark, layout)
+    built = eta_graph_build(spark, layout)
     wh = warehouse.read_warehouse(spark, layout.warehouse)
-    peak = crowding.peak_stop_times(wh["fact_stop_times"], wh["dim_trips"], wh["dim_routes"])
     edges = spark.read.parquet(warehouse.table_path(layout.warehouse, EDGE_TABLE))
     nodes = spark.read.parquet(warehouse.table_path(layout.warehouse, NODE_TABLE))
-    return crowding.stage_counts([
+    # Headways and hops were counted when they were made.
+    counted = built.summary.select(F.explode(F.create_map(
+        F.lit("headways"), F.lit(risk.headway_rows).cast("bigint"), F.lit("hops"), F.col("hops"))).alias("stage", "rows"))
+    return counted.unionByName(crowding.stage_counts([
         ("fact_rows", wh["fact_stop_times"]),
-        ("peak_rows", peak),
-        ("headways", crowding.headways(peak)),
+        ("peak_rows", risk.peak),
         ("routes_scored", risk.risk),
-        ("hops", graph.stop_hops(wh["fact_stop_times"])),
         ("edges", edges),
         ("nodes", graph.graph_vertices(nodes, edges)),
         ("stops", wh["dim_stops"]),
-    ])
+    ]))
 
 
 def read_dashboard_exports(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
