@@ -122,3 +122,13 @@ def test_itinerary_labels(spark, model):
     assert row["path_names"] == ["Alpha", "Bravo", "Cross", "Delta"]
     assert row["path_text"] == "Alpha → Bravo → Cross → Delta"
     assert row["eta_min"] == pytest.approx(1230.5 / 60)
+
+
+def test_route_figures_do_not_copy_the_headways(spark):
+    """Trips and stops are counted without a copy of every headway for each count."""
+    rows = [(1, "a", "A", 5, t, 60 * t, 60 * t - 60, 1.0) for t in (1, 2, 2)] + [(1, "a", "A", 6, 3, 90, 30, 1.0)]
+    table = spark.createDataFrame(rows, "route_id bigint, route_short_name string, route_long_name string, stop_id bigint, "
+                                        "trip_id bigint, arrival_sec bigint, prev_arrival bigint, headway_min double")
+    stats = crowding.route_headway_stats(table)
+    assert "Expand" not in stats._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in stats.collect()] == [(1, "a", "A", 1.0, 0.0, 3, 2)]

@@ -138,11 +138,12 @@ def route_headway_stats(headway_rows: DataFrame) -> DataFrame:
         F.col("route_short_name").isNotNull() & F.col("route_long_name").isNotNull()
     )
     gap_sec = F.col("arrival_sec") - F.col("prev_arrival")
+    # Sets of ids keep a route's rows together; distinct counts would copy each row with its route's names.
     return named.groupBy(*ROUTE_KEYS).agg(
         (F.sum(gap_sec) / F.count(F.lit(1)) / F.lit(60.0)).alias("avg_headway_min"),
         F.coalesce(F.stddev_samp("headway_min"), F.lit(0.0)).alias("headway_std"),
-        F.count_distinct("trip_id").alias("peak_trip_count"),
-        F.count_distinct("stop_id").alias("stops_served"),
+        F.size(F.collect_set("trip_id")).cast("bigint").alias("peak_trip_count"),
+        F.size(F.collect_set("stop_id")).cast("bigint").alias("stops_served"),
     )
 
 
