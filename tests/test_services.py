@@ -96,3 +96,12 @@ def test_district_matrix_keeps_unreachable_pairs(spark):
     # Medians: Alpha to Bravo 330.5 s, Bravo to Cross 300 s, Cross to Delta 600 s; the direct hop to Cross takes 900 s.
     assert found[1, 10, 40] == (1230.5, 4)
     assert found[1, 40, 10] == found[2, 40, 99] == (None, None)
+
+
+def test_trips_of_headways_are_counted_in_sets(spark):
+    """A trip with headways at many stops is no row of its own for each part of the table."""
+    rows = [(9, 1, t, 60 * t, 60 * t - 60, 1.0) for t in (1, 2, 2, 3)]
+    table = spark.createDataFrame(rows, "day int, route_id bigint, trip_id bigint, arrival_sec bigint, prev_arrival bigint, headway_min double")
+    figures = services.route_headways(table, "day")
+    assert "distinct" not in figures._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in figures.collect()] == [(9, 1, 4, 1.0, 0.0, 3)]
