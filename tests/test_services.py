@@ -105,3 +105,14 @@ def test_trips_of_headways_are_counted_in_sets(spark):
     figures = services.route_headways(table, "day")
     assert "distinct" not in figures._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in figures.collect()] == [(9, 1, 4, 1.0, 0.0, 3)]
+
+
+def test_trips_are_dealt_out_like_their_calls(spark):
+    """However small their files look, no task gets all trips."""
+    calls = spark.range(20).selectExpr("id % 4 as trip_id", "id as stop_id", "28800 + id as arrival_sec", "8 as hour_of_day")
+    trips = spark.range(4).selectExpr("id as trip_id", "id % 2 as route_id", "'WEEKDAY' as service_id")
+    routes = spark.range(2).selectExpr("id as route_id", "'1' as route_short_name", "'One' as route_long_name")
+    peak = crowding.peak_stop_times(calls, trips, routes, trip_columns=["service_id"])
+    assert "ShuffledHashJoin [trip_id" in peak._jdf.queryExecution().executedPlan().toString()
+    assert {(r["trip_id"], r["route_id"]) for r in peak.collect()} == {(i, i % 2) for i in range(4)}
+    assert peak.count() == 20

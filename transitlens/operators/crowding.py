@@ -81,7 +81,8 @@ def peak_stop_times(fact: DataFrame, trips: DataFrame, routes: DataFrame,
     calls = fact.where(in_peak(F.col("hour_of_day"), windows)).select(
         "trip_id", "stop_id", "arrival_sec", "hour_of_day"
     )
-    with_route = calls.join(trips.select("trip_id", "route_id", *trip_columns), "trip_id")
+    # The files of millions of trips look small enough to be sent to every task, but take gigabytes in memory.
+    with_route = calls.join(trips.select("trip_id", "route_id", *trip_columns).hint("shuffle_hash"), "trip_id")
     joined = with_route.join(routes.select(*ROUTE_KEYS), "route_id")
     return joined.select(
         "trip_id", "stop_id", "arrival_sec", "hour_of_day", *ROUTE_KEYS, *trip_columns
