@@ -132,3 +132,10 @@ def test_route_figures_do_not_copy_the_headways(spark):
     stats = crowding.route_headway_stats(table)
     assert "Expand" not in stats._jdf.queryExecution().optimizedPlan().toString()
     assert [tuple(r) for r in stats.collect()] == [(1, "a", "A", 1.0, 0.0, 3, 2)]
+
+
+def test_demo_searches_once(feed, model):
+    """The answer and its labels come from one search."""
+    demo = routing.eta_demo(feed["stops"], model["edges"], model["vertices"])
+    assert len(demo.collect()) == 1
+    assert demo._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("MapInPandas") <= 1

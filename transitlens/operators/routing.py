@@ -84,7 +84,8 @@ def eta_demo(stops: DataFrame, edges: DataFrame, vertices: DataFrame,
              seed: int = DEFAULT_SEED) -> DataFrame:
     """One seeded random pair with names, whether a path exists and a short route text."""
     pair = sample_stop_pairs(stops, 1, seed)
-    eta = eta_pairs(edges, vertices, pair)
+    # Both the answer and its labels read the path, which one search finds.
+    eta = eta_pairs(edges, vertices, pair).checkpoint(eager=True)
     named = path_labels(eta, "pair_no", vertex_labels(vertices))
     names = vertices.select("stop_id", "stop_name")
     return (
