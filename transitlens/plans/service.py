@@ -96,7 +96,7 @@ def stage_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     m = model(spark, feed_dir)
     return crowding.stage_counts([
         ("fact_rows", m.fact),
-        ("peak_rows", m.peak),
+        ("peak_rows", m.stored_peak),
         ("headways", m.headways),
         ("routes_scored", m.route_risk),
         ("hops", m.hops),
